@@ -25,7 +25,7 @@ def write_submission(top: DataFrame, path: str) -> None:
 
 def read_submission_lines(spark: SparkSession, path: str) -> DataFrame:
     """The written file's lines in order, numbered from 1 (header included)."""
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
     return whole.select(F.posexplode(lines).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("int").alias("line_no"), "line"
