@@ -9,7 +9,6 @@ never falls back to a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,11 +57,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the work folder for one run of a job."""
-    path = f"{work_dir(spark)}/basketcast/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the work folder for one run of a job (created by the first write)."""
+    return f"{work_dir(spark)}/basketcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:
