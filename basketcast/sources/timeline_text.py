@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 _PACKED_HOUR = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})$"
 
 
+def _packed_hour(ts):
+    """yyyy-MM-dd-HH of a TIMESTAMP_NTZ from its fields, with no session time zone involved."""
+    return F.concat_ws(
+        "-",
+        F.lpad(F.year(ts).cast("string"), 4, "0"),
+        F.lpad(F.month(ts).cast("string"), 2, "0"),
+        F.lpad(F.dayofmonth(ts).cast("string"), 2, "0"),
+        F.lpad(F.hour(ts).cast("string"), 2, "0"),
+    )
+
+
 def pack_timelines(timelines: DataFrame) -> DataFrame:
     """Timelines (keys + events array) as packed text lines."""
     events = F.array_join(
         F.transform(
             "events",
-            lambda e: F.concat(
-                F.date_format(e["ts"], "yyyy-MM-dd-HH"), F.lit(","), e["behavior"].cast("string")
-            ),
+            lambda e: F.concat(_packed_hour(e["ts"]), F.lit(","), e["behavior"].cast("string")),
         ),
         " ",
     )
