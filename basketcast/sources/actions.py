@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketcast.functions.parsing import ascii_int, hour_timestamp
+from basketcast.functions.parsing import hour_of_trimmed, int_of_trimmed, strip_ws
 
 RAW_ACTIONS_SCHEMA = T.StructType(
     [
@@ -42,8 +42,9 @@ def read_actions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checked(raw: DataFrame) -> DataFrame:
-    behavior = ascii_int(F.col("behavior_type"))
-    ts = hour_timestamp(F.col("time"))
+    trimmed = raw.withColumn("_b", strip_ws(F.col("behavior_type"))).withColumn("_t", strip_ws(F.col("time")))
+    behavior = int_of_trimmed(F.col("_b"))
+    ts = hour_of_trimmed(F.col("_t"))
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("item_id").isNull(), F.lit("null_item"))
@@ -51,7 +52,12 @@ def _checked(raw: DataFrame) -> DataFrame:
         .when(behavior.isNull(), F.lit("bad_behavior"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return raw.withColumn("behavior", behavior).withColumn("ts", ts).withColumn("reason", reason)
+    return (
+        trimmed.withColumn("behavior", behavior)
+        .withColumn("ts", ts)
+        .withColumn("reason", reason)
+        .drop("_b", "_t")
+    )
 
 
 def parse_actions(raw: DataFrame, keep_landed_at: bool = True) -> DataFrame:
