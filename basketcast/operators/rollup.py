@@ -30,14 +30,27 @@ NEVER = 100
 
 
 def daily_rollup(events: DataFrame) -> DataFrame:
-    """(user, item, category, event_date) with n and per-code counts b1..b4."""
+    """(user, item, category, event_date) with n and per-code counts b1..b4.
+
+    `events` may still hold invalid rows (a NULL key, code or hour, as from
+    `typed_actions`): they count nowhere, and a group without a valid row is
+    dropped after the aggregate. Filtering there rather than before keeps each
+    parse check to one evaluation per row.
+    """
     b = F.col("behavior")
-    return events.groupBy(*TIMELINE_KEYS, "event_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(b == CLICK).alias("b1"),
-        F.count_if(b == FAVOURITE).alias("b2"),
-        F.count_if(b == CART).alias("b3"),
-        F.count_if(b == PURCHASE).alias("b4"),
+    valid = F.col("behavior").isNotNull() & F.col("event_date").isNotNull()
+    for key in TIMELINE_KEYS:
+        valid = valid & F.col(key).isNotNull()
+    return (
+        events.groupBy(*TIMELINE_KEYS, "event_date")
+        .agg(
+            F.count_if(valid).alias("n"),
+            F.count_if(valid & (b == CLICK)).alias("b1"),
+            F.count_if(valid & (b == FAVOURITE)).alias("b2"),
+            F.count_if(valid & (b == CART)).alias("b3"),
+            F.count_if(valid & (b == PURCHASE)).alias("b4"),
+        )
+        .where(F.col("n") > 0)
     )
 
 
@@ -51,16 +64,15 @@ def normalise_days(days: Iterable[date] | date) -> list[date]:
 
 
 def with_targets(daily: DataFrame, targets: Iterable[date] | date) -> DataFrame:
-    """Attach target_date and age to daily rows, keeping only history (age >= 1)."""
+    """Attach target_date and age to daily rows, keeping only history (age >= 1).
+
+    The cut is made by the generator itself (a row yields the target days after
+    its date, possibly none), not by a filter on event_date: such a filter would
+    be pushed below the rollup's aggregate and re-run the hour parse per log row.
+    """
     days = normalise_days(targets)
-    history = daily.where(F.col("event_date") < F.lit(days[-1]))
-    if len(days) == 1:
-        attached = history.withColumn("target_date", F.lit(days[0]))
-    else:
-        choices = F.array(*[F.lit(d) for d in days])
-        attached = history.withColumn(
-            "target_date", F.explode(F.filter(choices, lambda t: t > F.col("event_date")))
-        )
+    choices = F.array(*[F.lit(d) for d in days])
+    attached = daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > F.col("event_date"))))
     return attached.withColumn("age", F.datediff("target_date", "event_date"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.ratios import rounded_ratio
 from basketcast.operators.candidates import candidate_rule, feature_array, merge_features
 from basketcast.operators.features import item_features, user_category_features, user_features, user_item_features
-from basketcast.operators.labels import LABEL_COLUMNS, label_candidates, purchase_labels
+from basketcast.operators.labels import LABEL_COLUMNS, label_candidates
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_ITEM_KEYS
 from basketcast.operators.rollup import normalise_days, with_targets
 from basketcast.plans.common import NEXT_DAY, PREDICT_DAY, TRAIN_DAYS, ShopData
@@ -45,8 +45,7 @@ def labelled_vectors(data: ShopData, days: Iterable[date] | date, inputs: list[s
     """Labelled candidates of the days with their model inputs as `features`."""
     with_user = any(name.startswith("u_") for name in inputs)
     merged = merged_candidates(data, days, with_user=with_user)
-    labels = purchase_labels(data.events, data.items)
-    return label_candidates(merged, labels).select(
+    return label_candidates(merged, data.bought_pairs()).select(
         *USER_ITEM_KEYS, "label", feature_array(inputs).alias("features")
     )
 
@@ -54,7 +53,7 @@ def labelled_vectors(data: ShopData, days: Iterable[date] | date, inputs: list[s
 def purchase_candidates(spark: SparkSession, data_dir: str, target_date: date = NEXT_DAY) -> DataFrame:
     """User-item pairs that pass the candidate rule for target_date, from user-item features alone."""
     data = ShopData.load(spark, data_dir)
-    ui = user_item_features(with_targets(data.daily, target_date), data.items)
+    ui = user_item_features(with_targets(data.item_daily(), target_date), data.items)
     return candidate_rule(ui).select(*CANDIDATE_COLUMNS)
 
 
@@ -62,7 +61,7 @@ def merge_candidate_features(
     spark: SparkSession, data_dir: str, target_date: date = NEXT_DAY, output_path: str | None = None
 ) -> DataFrame:
     """Candidates of target_date with all 124 features in merged order, stored per day."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     path = output_path or run_dir(spark, "candidates")
     write_snapshot(merged_candidates(data, target_date), path)
     return read_snapshot(spark, path, USER_ITEM_KEYS + MERGED_FEATURES, [target_date])
@@ -70,16 +69,16 @@ def merge_candidate_features(
 
 def model_feature_vectors(spark: SparkSession, data_dir: str, target_date: date = NEXT_DAY) -> DataFrame:
     """The 16 model inputs of each candidate of target_date as ARRAY<DOUBLE>."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     merged = merged_candidates(data, target_date, with_user=False)
     return merged.select(*USER_ITEM_KEYS, feature_array().alias("features"))
 
 
 def labelled_candidates(spark: SparkSession, data_dir: str, target_date: date = PREDICT_DAY) -> DataFrame:
     """Candidates of target_date labelled 1 when the pair was bought that day."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     merged = merged_candidates(data, target_date, with_user=False)
-    labelled = label_candidates(merged, purchase_labels(data.events, data.items))
+    labelled = label_candidates(merged, data.bought_pairs())
     return labelled.select(*USER_ITEM_KEYS, "label")
 
 
@@ -87,7 +86,7 @@ def training_set_union(
     spark: SparkSession, data_dir: str, days: Iterable[date] = TRAIN_DAYS
 ) -> DataFrame:
     """Labelled candidates of several days, each with its model inputs (UNION ALL of days)."""
-    return labelled_vectors(ShopData.load(spark, data_dir), days)
+    return labelled_vectors(ShopData.load(spark, data_dir, stage=True), days)
 
 
 def labelled_candidate_backfill(
@@ -100,7 +99,7 @@ def labelled_candidate_backfill(
     """Labelled training rows for every day of a range, stored per target day."""
     days = day_range(first, last)
     path = output_path or run_dir(spark, "training_rows")
-    write_snapshot(labelled_vectors(ShopData.load(spark, data_dir), days), path)
+    write_snapshot(labelled_vectors(ShopData.load(spark, data_dir, stage=True), days), path)
     return read_snapshot(spark, path, USER_ITEM_KEYS + ["label", "features"], days)
 
 
@@ -116,16 +115,11 @@ def candidate_rule_recall(
 ) -> DataFrame:
     """Per day: candidate pairs, bought pairs, pairs in both, recall and base rate."""
     days = day_range(first, last)
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     cands = (
         merged_candidates(data, days, with_user=False).select(*LABEL_COLUMNS).distinct()
     )
-    truth = (
-        purchase_labels(data.events, data.items)
-        .where(F.col("target_date").isin(days))
-        .select(*LABEL_COLUMNS)
-        .distinct()
-    )
+    truth = data.bought_pairs().where(F.col("target_date").isin(days))
     both = cands.join(truth, LABEL_COLUMNS, "left_semi")
     day_rows = data.spark.createDataFrame([(d,) for d in days], "target_date date")
     out = (
@@ -153,5 +147,5 @@ def arrival_time_candidates(spark: SparkSession, data_dir: str, target_date: dat
     raw = read_actions(spark, table_path(data_dir, "user_actions"))
     arrived = raw.where(F.col("landed_at") < F.lit(target_date).cast("timestamp_ntz"))
     data = ShopData.load(spark, data_dir, events=parse_actions(arrived, keep_landed_at=False))
-    ui = user_item_features(with_targets(data.daily, target_date), data.items)
+    ui = user_item_features(with_targets(data.item_daily(), target_date), data.items)
     return candidate_rule(ui).select(*CANDIDATE_COLUMNS)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.operators.joins import bounded_broadcast
 from basketcast.operators.rollup import daily_rollup
-from basketcast.session import table_path
-from basketcast.sources.actions import load_events
+from basketcast.session import run_dir, table_path
+from basketcast.sources.actions import load_events, read_actions, typed_actions
 from basketcast.sources.catalog import catalog_categories, catalog_items, read_catalog
 
 # Defaults of the jobs: the log covers 2026-03-02 to 2026-04-01.
@@ -25,7 +26,10 @@ class ShopData:
     """Validated events of a data folder, with its catalogue and daily rollup.
 
     `items` and `categories` are distinct catalogue keys, marked for broadcast
-    only when counted below the broadcast bound.
+    only when counted below the broadcast bound. `rows` are the typed log rows
+    the rollup is built from (None once the rollup is staged). With
+    `stage=True` the daily rollup is computed once and stored under the work
+    folder (see `staged`).
     """
 
     spark: SparkSession
@@ -35,18 +39,64 @@ class ShopData:
     items: DataFrame
     categories: DataFrame
     daily: DataFrame
+    rows: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> "ShopData":
+    def load(
+        cls, spark: SparkSession, data_dir: str, events: DataFrame | None = None, stage: bool = False
+    ) -> "ShopData":
         if events is None:
-            events = load_events(spark, table_path(data_dir, "user_actions"))
+            log_path = table_path(data_dir, "user_actions")
+            events = load_events(spark, log_path)
+            rows = typed_actions(read_actions(spark, log_path))
+        else:
+            rows = events
         raw_catalog = read_catalog(spark, table_path(data_dir, "item_catalog"))
-        return cls(
+        data = cls(
             spark=spark,
             data_dir=data_dir,
             events=events,
             raw_catalog=raw_catalog,
             items=bounded_broadcast(catalog_items(raw_catalog)),
             categories=bounded_broadcast(catalog_categories(raw_catalog)),
-            daily=daily_rollup(events),
+            daily=daily_rollup(rows),
+            rows=rows,
+        )
+        return data.staged() if stage else data
+
+    def staged(self) -> "ShopData":
+        """The same data with the daily rollup stored once as Parquet and read back.
+
+        A job that reads the rollup in several branches (four feature tables,
+        labels) would otherwise parse and shuffle the log once per branch, since
+        each branch pushes its own catalogue filter below the aggregate. The
+        stored table is read instead, and a lost executor recomputes from it
+        rather than from the log.
+        """
+        path = run_dir(self.spark, "daily_rollup")
+        self.daily.write.parquet(path)
+        return replace(self, daily=self.spark.read.parquet(path), rows=None)
+
+    def item_daily(self) -> DataFrame:
+        """The daily rollup of catalogue items only.
+
+        Unstaged, the catalogue filter runs on log rows before the aggregate, so
+        only those items' rows are shuffled (a quarter of the log in the test
+        tables); staged, it filters the stored rollup.
+        """
+        if self.rows is None:
+            return self.daily.join(self.items, "item_id", "left_semi")
+        return daily_rollup(self.rows.join(self.items, "item_id", "left_semi"))
+
+    def bought_pairs(self) -> DataFrame:
+        """Distinct (target_date, user_id, item_id): catalogue items bought on that day.
+
+        Read from the daily rollup (a row with purchases), so it needs no extra
+        pass over the log.
+        """
+        return (
+            self.daily.where(F.col("b4") > 0)
+            .join(self.items, "item_id", "left_semi")
+            .select(F.col("event_date").alias("target_date"), "user_id", "item_id")
+            .distinct()
         )

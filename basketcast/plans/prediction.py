@@ -30,7 +30,6 @@ from basketcast.ml.ensemble import (
     save_models,
     score,
 )
-from basketcast.operators.labels import distinct_labels, purchase_labels
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUT_POSITIONS, MODEL_INPUTS, USER_ITEM_KEYS
 from basketcast.operators.candidates import feature_array
@@ -79,7 +78,7 @@ def _ranked(models: list, rows: DataFrame, day: date, k: int) -> DataFrame:
 
 
 def _report(spark: SparkSession, top: DataFrame, data: ShopData, day: date, k: int) -> DataFrame:
-    labels = distinct_labels(purchase_labels(data.events, data.items))
+    labels = data.bought_pairs()
     days = spark.createDataFrame([(day,)], "target_date date")
     metrics = evaluate_top_k(top, labels, k, days=days)
     row = metrics.first()
@@ -94,7 +93,7 @@ def balanced_negative_bags(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, seed: int = SEED
 ) -> DataFrame:
     """Three bags of all positives plus ten drawn negatives per positive (fewer if short)."""
-    rows = labelled_vectors(ShopData.load(spark, data_dir), list(train_days))
+    rows = labelled_vectors(ShopData.load(spark, data_dir, stage=True), list(train_days))
     bags = draw_bags(rows, USER_ITEM_KEYS, bags=BAGS, ratio=NEGATIVES_PER_POSITIVE, seed=seed)
     return bags.select(F.col("bag").cast("int"), *USER_ITEM_KEYS, "label")
 
@@ -103,7 +102,7 @@ def train_gbt_ensemble(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, models_path: str | None = None
 ) -> DataFrame:
     """Fit one boosted-tree classifier per bag and store the three models; one row per bag."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, list(train_days))
     bags = _bags(rows, train_days)
     models = fit_per_bag(bags, lambda b: gbt(SEED + b), bags=BAGS)
@@ -119,7 +118,7 @@ def score_ensemble(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, day: date = PREDICT_DAY
 ) -> DataFrame:
     """Every candidate of `day` scored with the three-model ensemble (sum of P(not bought))."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day])
     models = _gbt_models(rows, train_days)
     scored = score(models, rows.where(F.col("target_date") == F.lit(day)))
@@ -135,7 +134,7 @@ def _whole_job(
     inputs: list[str],
     output_path: str | None,
 ) -> DataFrame:
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day], inputs)
     models = _gbt_models(rows, train_days)
     path = output_path or run_dir(spark, "prediction")
@@ -175,7 +174,7 @@ def train_forest_ensemble(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, day: date = PREDICT_DAY
 ) -> DataFrame:
     """One random forest per bag (20 trees, depth 3, 10 features per split); scores of `day`."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day])
     models = fit_per_bag(_bags(rows, train_days), lambda b: forest(1), bags=BAGS)
     scored = score(models, rows.where(F.col("target_date") == F.lit(day)))
@@ -197,7 +196,7 @@ def train_l1_selected_classifier(
     balance the classes for the forest). Returns the day's candidates scored with
     P(not bought) and the number of kept features.
     """
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day], MERGED_FEATURES)
     train = rows.where(F.col("target_date").isin(list(train_days))).withColumn(
         "_fv", array_to_vector("features")
@@ -236,7 +235,7 @@ def feature_importances(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, floor: float = 0.01
 ) -> DataFrame:
     """Inputs the bag-0 boosted model relies on (importance >= floor), with index, position and name."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, list(train_days))
     model = fit_per_bag(_bags(rows, train_days), lambda b: gbt(SEED + b), bags=1)[0]
     return importances(spark, model, MODEL_INPUTS, MODEL_INPUT_POSITIONS, floor)
@@ -250,7 +249,7 @@ def persist_and_reload_models(
     models_path: str | None = None,
 ) -> DataFrame:
     """Train, save the three models, reload them in a new session and score `day` with both."""
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows_path = store_rows(spark, data, [*train_days, day])
     rows = read_rows(spark, rows_path)
     models = _gbt_models(rows, train_days)
@@ -277,7 +276,7 @@ def daily_submission_from_saved_models(
     Without `models_path`, models are first trained on the two days before the
     last labelled day and saved, as the persistence job does.
     """
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     if models_path is None:
         rows = materialised_rows(spark, data, list(TRAIN_DAYS))
         models_path = run_dir(spark, "models")
@@ -304,9 +303,9 @@ def walk_forward_evaluation(
 ) -> DataFrame:
     """Train on P-2 and P-1 and evaluate the top K on P, for every P of a range."""
     days = day_range(first, last)
-    data = ShopData.load(spark, data_dir)
+    data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, day_range(first - timedelta(days=2), last))
-    labels = distinct_labels(purchase_labels(data.events, data.items))
+    labels = data.bought_pairs()
 
     def run(p: date) -> DataFrame:
         train_days = [p - timedelta(days=2), p - timedelta(days=1)]

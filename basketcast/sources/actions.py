@@ -60,6 +60,23 @@ def _checked(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_actions(raw: DataFrame) -> DataFrame:
+    """Every log row with its code and hour parsed (NULL when invalid), not filtered.
+
+    For consumers that aggregate and count only valid rows themselves (see
+    `daily_rollup`): each check then runs once per row, whereas a filter on
+    validity is pushed below the projection and evaluates every check twice.
+    """
+    return _checked(raw).select(
+        "user_id",
+        "item_id",
+        F.col("item_category").alias("category_id"),
+        "behavior",
+        "ts",
+        F.to_date("ts").alias("event_date"),
+    )
+
+
 def parse_actions(raw: DataFrame, keep_landed_at: bool = True) -> DataFrame:
     """Valid rows as typed events; identical rows stay separate events."""
     cols = EVENT_COLUMNS + (["landed_at"] if keep_landed_at else [])
