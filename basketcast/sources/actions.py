@@ -78,22 +78,23 @@ def typed_actions(raw: DataFrame) -> DataFrame:
 
 
 def parse_actions(raw: DataFrame, keep_landed_at: bool = True) -> DataFrame:
-    """Valid rows as typed events; identical rows stay separate events."""
-    cols = EVENT_COLUMNS + (["landed_at"] if keep_landed_at else [])
-    return (
-        _checked(raw)
-        .where(F.col("reason").isNull())
-        .select(
-            "user_id",
-            "item_id",
-            F.col("item_category").alias("category_id"),
-            "behavior",
-            "ts",
-            F.to_date("ts").alias("event_date"),
-            "landed_at",
-        )
-        .select(*cols)
-    )
+    """Valid rows as typed events; identical rows stay separate events.
+
+    A valid row becomes a one-element array and an invalid one NULL, which the
+    generator drops. Unlike a filter on validity, the generator is not pushed
+    below the projection that parses the fields, so each check runs once.
+    """
+    fields = [
+        F.col("user_id"),
+        F.col("item_id"),
+        F.col("item_category").alias("category_id"),
+        F.col("behavior"),
+        F.col("ts"),
+        F.to_date("ts").alias("event_date"),
+    ]
+    if keep_landed_at:
+        fields.append(F.col("landed_at"))
+    return _checked(raw).select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))))
 
 
 def quarantine_actions(raw: DataFrame) -> DataFrame:

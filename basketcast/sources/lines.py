@@ -81,13 +81,13 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines as typed events keyed by (file_name, line_no)."""
-    return (
-        _checked(lines)
-        .where(F.col("reason").isNull())
-        .withColumn("event_date", F.to_date("ts"))
-        .select(*LINE_EVENT_COLUMNS)
-    )
+    """Valid lines as typed events keyed by (file_name, line_no).
+
+    As for the log, the generator drops invalid lines so that the field checks
+    are not re-run by a filter pushed below them.
+    """
+    fields = [F.to_date("ts").alias(c) if c == "event_date" else F.col(c) for c in LINE_EVENT_COLUMNS]
+    return _checked(lines).select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
