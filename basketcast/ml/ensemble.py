@@ -102,12 +102,28 @@ def forest(seed: int = 1) -> RandomForestClassifier:
     )
 
 
+# Training rows per partition of a bag: tree fitting runs several small jobs per
+# tree level, so a bag is spread over as many tasks as its size warrants, no more.
+ROWS_PER_PARTITION = 250_000
+
+
+def spread(df: DataFrame, rows: int) -> DataFrame:
+    """`df` (of `rows` rows) repartitioned to ceil(rows / ROWS_PER_PARTITION) partitions."""
+    return df.repartition(max(1, -(-rows // ROWS_PER_PARTITION)))
+
+
 def fit_per_bag(bagged: DataFrame, make_estimator, bags: int = 3, threads: int = 3) -> list:
-    """Fit one model per bag, concurrently; `make_estimator(bag)` builds each estimator."""
+    """Fit one model per bag, concurrently; `make_estimator(bag)` builds each estimator.
+
+    Each bag is repartitioned to ceil(rows / ROWS_PER_PARTITION) partitions
+    (bag sizes come from one small aggregate), so a small bag is not fitted
+    over dozens of near-empty tasks and a large one still spreads out.
+    """
     data = _vectorised(bagged.withColumn("label", F.col("label").cast("double")))
+    sizes = {int(r["bag"]): int(r["n"]) for r in bagged.groupBy("bag").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def fit(b: int):
-        return make_estimator(b).fit(data.where(F.col("bag") == b))
+        return make_estimator(b).fit(spread(data.where(F.col("bag") == b), sizes.get(b, 0)))
 
     with ThreadPoolExecutor(max_workers=max(1, min(threads, bags))) as pool:
         return list(pool.map(fit, range(bags)))

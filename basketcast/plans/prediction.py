@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import (
     balanced_bags as draw_bags,
+    class_counts,
     fit_per_bag,
     forest,
     gbt,
@@ -29,6 +30,7 @@ from basketcast.ml.ensemble import (
     load_models,
     save_models,
     score,
+    spread,
 )
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUT_POSITIONS, MODEL_INPUTS, USER_ITEM_KEYS
@@ -198,9 +200,12 @@ def train_l1_selected_classifier(
     """
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day], MERGED_FEATURES)
-    train = rows.where(F.col("target_date").isin(list(train_days))).withColumn(
-        "_fv", array_to_vector("features")
-    ).withColumn("label", F.col("label").cast("double"))
+    train = rows.where(F.col("target_date").isin(list(train_days)))
+    positives, negatives = class_counts(train)
+    total = positives + negatives
+    train = spread(train, total).withColumn("_fv", array_to_vector("features")).withColumn(
+        "label", F.col("label").cast("double")
+    )
     scaler = StandardScaler(inputCol="_fv", outputCol="_sv", withMean=True, withStd=True).fit(train)
     scaled = scaler.transform(train)
     lasso = LogisticRegression(featuresCol="_sv", labelCol="label", elasticNetParam=1.0, regParam=reg).fit(scaled)
@@ -208,8 +213,6 @@ def train_l1_selected_classifier(
     if not kept:
         kept = list(range(len(MERGED_FEATURES)))
     slicer = VectorSlicer(inputCol="_fv", outputCol="_sel", indices=kept)
-    positives = train.where(F.col("label") == 1).count()
-    total = train.count()
     weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * max(positives, 1)))).otherwise(
         F.lit(total / (2.0 * max(total - positives, 1)))
     )
