@@ -32,13 +32,21 @@ def merge_features(
     user_category: DataFrame,
     item: DataFrame,
     user: DataFrame | None,
+    broadcast_item: bool = False,
 ) -> DataFrame:
     """Candidates with all 124 features in merged order.
 
     `user` may be None when only model inputs are needed: no user feature is a
     model input and every candidate's user has a user row, so that join would
     neither filter nor add a used column.
+
+    A hot item has a large share of the candidates, which a shuffle join on the
+    item would send to one task. With `broadcast_item` (the caller has bounded
+    the item table's rows) the item features are broadcast instead; otherwise
+    adaptive execution splits the skewed partition at run time.
     """
+    if broadcast_item:
+        item = F.broadcast(item)
     merged = candidates.join(user_category, USER_CATEGORY_KEYS).join(item, ITEM_KEYS)
     if user is None:
         return merged

@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Rows of a feature table (tens of columns) that may be broadcast: about 70 MB.
+FEATURE_BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_count(df: DataFrame, max_rows: int) -> int:
+    """The number of rows of df, counting no further than max_rows + 1."""
+    return df.limit(max_rows + 1).count()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`broadcast(df)` when df has at most max_rows rows, else df unchanged.
 
     Counting costs one small job; callers count once and reuse the result.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_if(df, bounded_count(df, max_rows) <= max_rows)
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """`broadcast(df)` when a caller has proven it small, else df unchanged."""
+    return F.broadcast(df) if small else df
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.ratios import rounded_ratio
 from basketcast.operators.candidates import candidate_rule, feature_array, merge_features
 from basketcast.operators.features import item_features, user_category_features, user_features, user_item_features
+from basketcast.operators.joins import FEATURE_BROADCAST_MAX_ROWS
 from basketcast.operators.labels import LABEL_COLUMNS, label_candidates
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_ITEM_KEYS
 from basketcast.operators.rollup import normalise_days, with_targets
@@ -33,12 +34,15 @@ def day_range(first: date, last: date) -> list[date]:
 
 def merged_candidates(data: ShopData, days: Iterable[date] | date, with_user: bool = True) -> DataFrame:
     """Candidates of the days with their merged features (124, or without user ones)."""
+    days = normalise_days(days)
     aged = with_targets(data.daily, days)
     cands = candidate_rule(user_item_features(aged, data.items))
     uc = user_category_features(aged, data.categories)
     item = item_features(aged, data.items)
     user = user_features(aged) if with_user else None
-    return merge_features(cands, uc, item, user)
+    # At most one item row per catalogue item and day.
+    small_item = data.item_count * len(days) <= FEATURE_BROADCAST_MAX_ROWS
+    return merge_features(cands, uc, item, user, broadcast_item=small_item)
 
 
 def labelled_vectors(data: ShopData, days: Iterable[date] | date, inputs: list[str] = MODEL_INPUTS) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.operators.joins import bounded_broadcast
+from basketcast.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, bounded_count, broadcast_if
 from basketcast.operators.rollup import daily_rollup
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, read_actions, typed_actions
@@ -26,7 +26,8 @@ class ShopData:
     """Validated events of a data folder, with its catalogue and daily rollup.
 
     `items` and `categories` are distinct catalogue keys, marked for broadcast
-    only when counted below the broadcast bound. `rows` are the typed log rows
+    only when counted below the broadcast bound; `item_count` is the number of
+    catalogue items, counted up to one past that bound. `rows` are the typed log rows
     the rollup is built from (None once the rollup is staged). With
     `stage=True` the daily rollup is computed once and stored under the work
     folder (see `staged`).
@@ -39,6 +40,7 @@ class ShopData:
     items: DataFrame
     categories: DataFrame
     daily: DataFrame
+    item_count: int = 0
     rows: DataFrame | None = None
 
     @classmethod
@@ -52,14 +54,17 @@ class ShopData:
         else:
             rows = events
         raw_catalog = read_catalog(spark, table_path(data_dir, "item_catalog"))
+        items = catalog_items(raw_catalog)
+        item_count = bounded_count(items, BROADCAST_MAX_ROWS)
         data = cls(
             spark=spark,
             data_dir=data_dir,
             events=events,
             raw_catalog=raw_catalog,
-            items=bounded_broadcast(catalog_items(raw_catalog)),
+            items=broadcast_if(items, item_count <= BROADCAST_MAX_ROWS),
             categories=bounded_broadcast(catalog_categories(raw_catalog)),
             daily=daily_rollup(rows),
+            item_count=item_count,
             rows=rows,
         )
         return data.staged() if stage else data
