@@ -7,7 +7,7 @@ same values from the daily rollup.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from basketcast.plans.common import NEXT_DAY
 from basketcast.plans.events_sql import EVENTS_CTE, sql_cvr, sql_ratio
@@ -291,3 +291,23 @@ USER_ITEM_FEATURES_LEGACY_SQL = user_item_features_legacy_sql()
 USER_CATEGORY_FEATURES_LEGACY_SQL = user_category_features_legacy_sql()
 ITEM_FEATURES_LEGACY_SQL = item_features_legacy_sql()
 USER_FEATURES_LEGACY_SQL = user_features_legacy_sql()
+
+
+def feature_backfill_counts_sql(first: date, last: date) -> str:
+    """Rows of each feature table for every target day from first to last."""
+    makers = [
+        ("user_item", user_item_features_sql),
+        ("user_category", user_category_features_sql),
+        ("item", item_features_sql),
+        ("user", user_features_sql),
+    ]
+    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    parts = [
+        f"SELECT '{name}' AS \"table\", DATE '{d.isoformat()}' AS target_date, count(*) AS \"rows\" FROM ({make(d)})"
+        for name, make in makers
+        for d in days
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+FEATURE_SNAPSHOT_BACKFILL_SQL = feature_backfill_counts_sql(date(2026, 3, 29), NEXT_DAY)
