@@ -10,7 +10,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.ml.ensemble import balanced_bags, fit_per_bag, gbt, load_models, save_models, score
+from basketcast.ml.ensemble import balanced_bags, fit_per_bag, gbt, importances, load_models, save_models, score
 
 KEYS = ["target_date", "user_id", "item_id", "category_id"]
 
@@ -69,3 +69,11 @@ def test_saved_models_score_the_same(spark, trained):
     joined = before.join(after, "user_id").collect()
     assert len(joined) == 300
     assert all(abs(r["a"] - r["b"]) < 1e-12 for r in joined)
+
+
+def test_importances_name_the_planted_input(spark, trained):
+    names = [f"x{i}" for i in range(16)]
+    table = importances(spark, trained[0], names, list(range(100, 116)), floor=0.01)
+    rows = sorted(table.collect(), key=lambda r: -r["importance"])
+    assert rows[0]["name"] == "x0" and rows[0]["position"] == 100
+    assert all(r["importance"] >= 0.01 for r in rows)
