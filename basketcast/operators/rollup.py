@@ -14,7 +14,7 @@ it (a generator over the small list of days, not a join).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -63,14 +63,34 @@ def normalise_days(days: Iterable[date] | date) -> list[date]:
     return out
 
 
-def with_targets(daily: DataFrame, targets: Iterable[date] | date) -> DataFrame:
+# Keys by which several-day feature computations are clustered before the days are attached.
+PAIR_CLUSTER = TIMELINE_KEYS
+USER_CATEGORY_CLUSTER = ["user_id", "category_id"]
+
+
+def with_targets(
+    daily: DataFrame, targets: Iterable[date] | date, cluster_by: Sequence[str] | None = None
+) -> DataFrame:
     """Attach target_date and age to daily rows, keeping only history (age >= 1).
 
     The cut is made by the generator itself (a row yields the target days after
     its date, possibly none), not by a filter on event_date: such a filter would
     be pushed below the rollup's aggregate and re-run the hour parse per log row.
+
+    With several days and `cluster_by` (a key the consumer groups by, together
+    with target_date), the daily rows are hash-partitioned by that key before
+    they are repeated per day. That partitioning already satisfies the
+    consumer's windows and aggregates on (target_date, key), so one copy of the
+    rows is shuffled instead of one per target day. The partition count is
+    explicit (the session's shuffle partitions): adaptive coalescing would size
+    it by the rows before they multiply. Only keys without a hot value belong
+    here: a (user, item, category) or (user, category) key spreads a hot item
+    or user over many partitions, an item key alone would not.
     """
     days = normalise_days(targets)
+    if cluster_by and len(days) > 1:
+        partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        daily = daily.repartition(partitions, *cluster_by)
     choices = F.array(*[F.lit(d) for d in days])
     attached = daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > F.col("event_date"))))
     return attached.withColumn("age", F.datediff("target_date", "event_date"))

@@ -19,7 +19,7 @@ from basketcast.operators.features import item_features, user_category_features,
 from basketcast.operators.joins import FEATURE_BROADCAST_MAX_ROWS
 from basketcast.operators.labels import LABEL_COLUMNS, label_candidates
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_ITEM_KEYS
-from basketcast.operators.rollup import normalise_days, with_targets
+from basketcast.operators.rollup import PAIR_CLUSTER, USER_CATEGORY_CLUSTER, normalise_days, with_targets
 from basketcast.plans.common import NEXT_DAY, PREDICT_DAY, TRAIN_DAYS, ShopData
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import parse_actions, read_actions
@@ -36,8 +36,11 @@ def merged_candidates(data: ShopData, days: Iterable[date] | date, with_user: bo
     """Candidates of the days with their merged features (124, or without user ones)."""
     days = normalise_days(days)
     aged = with_targets(data.daily, days)
-    cands = candidate_rule(user_item_features(aged, data.items))
-    uc = user_category_features(aged, data.categories)
+    pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER)
+    cands = candidate_rule(user_item_features(pairs, data.items))
+    uc = user_category_features(
+        with_targets(data.category_daily(), days, cluster_by=USER_CATEGORY_CLUSTER), data.categories
+    )
     item = item_features(aged, data.items)
     user = user_features(aged) if with_user else None
     # At most one item row per catalogue item and day.

@@ -93,6 +93,10 @@ class ShopData:
             return self.daily.join(self.items, "item_id", "left_semi")
         return daily_rollup(self.rows.join(self.items, "item_id", "left_semi"))
 
+    def category_daily(self) -> DataFrame:
+        """The daily rollup of catalogue categories only (any item of such a category)."""
+        return self.daily.join(self.categories, "category_id", "left_semi")
+
     def bought_pairs(self) -> DataFrame:
         """Distinct (target_date, user_id, item_id): catalogue items bought on that day.
 
