@@ -23,6 +23,16 @@ def bounded_count(df: DataFrame, max_rows: int) -> int:
     return df.limit(max_rows + 1).count()
 
 
+def bounded_counts(dfs: list[DataFrame], max_rows: int) -> list[int]:
+    """bounded_count of several tables in one job (one result row per table)."""
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_table")) for i, df in enumerate(dfs)]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    found = {r["_table"]: r["n"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [int(found.get(i, 0)) for i in range(len(dfs))]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`broadcast(df)` when df has at most max_rows rows, else df unchanged.
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, bounded_count, broadcast_if
+from basketcast.operators.joins import BROADCAST_MAX_ROWS, bounded_counts, broadcast_if
 from basketcast.operators.rollup import daily_rollup
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, read_actions, typed_actions
@@ -55,14 +55,15 @@ class ShopData:
             rows = events
         raw_catalog = read_catalog(spark, table_path(data_dir, "item_catalog"))
         items = catalog_items(raw_catalog)
-        item_count = bounded_count(items, BROADCAST_MAX_ROWS)
+        categories = catalog_categories(raw_catalog)
+        item_count, category_count = bounded_counts([items, categories], BROADCAST_MAX_ROWS)
         data = cls(
             spark=spark,
             data_dir=data_dir,
             events=events,
             raw_catalog=raw_catalog,
             items=broadcast_if(items, item_count <= BROADCAST_MAX_ROWS),
-            categories=bounded_broadcast(catalog_categories(raw_catalog)),
+            categories=broadcast_if(categories, category_count <= BROADCAST_MAX_ROWS),
             daily=daily_rollup(rows),
             item_count=item_count,
             rows=rows,
