@@ -85,7 +85,7 @@ def _walked(number: Column, total: int, seed: int) -> Column:
 def usable_seed(df: DataFrame, total: int, seed: int) -> int:
     """The first seed from `seed` on under which every spare cell leads back within LONGEST_WALK passes."""
     a, b = _grid(total)
-    if a * b == total:
+    if not total or a * b == total:
         return seed
     spare = df.sparkSession.range(total, a * b)  # fewer than sqrt(total) + 1 rows
     while not spare.where(_walked(F.col("id"), total, seed) >= total).isEmpty():
