@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontamination, mixing, quality_rules, secrets, sharding, simhash, url_templates, warc
+from basketcast.llm import decontamination, mixing, pitman_yor, quality_rules, secrets, sharding, simhash, url_templates, warc
 from basketcast.llm.tables import word_count
 from basketcast.session import table_path
 
@@ -38,6 +38,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return pitman_yor.score_texts(_read(spark, data_dir, "documents"), held_out)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and where it starts."""
     return decontamination.benchmark_overlaps(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
