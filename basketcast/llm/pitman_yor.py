@@ -111,27 +111,33 @@ def sample_tables(
 
 
 def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of texts as chunks: document ids, lengths, numbered words, and the hash of each number's word."""
+    """Texts as chunks of CHUNK_CHARS or one text more: ids, lengths, numbered words, and the hash of each number's word."""
+    numbers, codes, ids, held_out, chars = {b"": 0}, [], [], [], 0
+
+    def chunk() -> pd.DataFrame:
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers))
+        parts = {
+            "doc_ids": np.array(ids, np.int64),
+            "held_out": np.array(held_out, bool),
+            "lengths": np.array([len(c) for c in codes], np.int64),
+            "words": np.concatenate(codes),
+            "hashes": hashes,
+        }
+        return pd.DataFrame({name: [values.tobytes()] for name, values in parts.items()})
+
     for batch in batches:
-        texts = batch["text"].fillna("")
-        for _, part in batch.assign(text=texts).groupby(texts.str.len().cumsum() // CHUNK_CHARS):
-            numbers: dict[bytes, int] = {b"": 0}
-            codes, lengths = [], []
-            for text in part["text"]:
-                words = text.encode().lower().split()
-                codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
-                codes.append(np.zeros(1, np.int32))  # the end mark
-                lengths.append(len(words) + 1)
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers))
-            yield pd.DataFrame(
-                {
-                    "doc_ids": [part["doc_id"].to_numpy(np.int64).tobytes()],
-                    "held_out": [part["held_out"].to_numpy(bool).tobytes()],
-                    "lengths": [np.array(lengths, np.int64).tobytes()],
-                    "words": [np.concatenate(codes).tobytes()],
-                    "hashes": [hashes.tobytes()],
-                }
-            )
+        for doc_id, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
+            words = (text or "").encode().lower().split()
+            words.append(b"")  # the end mark
+            codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
+            ids.append(doc_id)
+            held_out.append(held)
+            chars += len(text or "")
+            if chars >= CHUNK_CHARS:
+                yield chunk()
+                numbers, codes, ids, held_out, chars = {b"": 0}, [], [], [], 0
+    if ids:
+        yield chunk()
 
 
 CHUNK = "doc_ids binary, held_out binary, lengths binary, words binary, hashes binary"
@@ -228,12 +234,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     chance = (F.col("n") - DISCOUNT * F.col("seats") + (STRENGTH + DISCOUNT * F.col("context_seats")) * shared) / (
         STRENGTH + F.col("context_n")
     )
-    per_context = spark.createDataFrame([(r["context"], r["context_n"], r["context_seats"]) for r in sums], "context short, context_n long, context_seats double") if sums else by_context.select("context", "context_n", "context_seats")
-    answers = (
-        asked.select("chunk", "i", "word", "context")
-        .join(model.join(F.broadcast(per_context), "context").select("word", "context", F.log10(chance).cast("float").alias("chance"), "known"), ["word", "context"])
-        .select("chunk", "i", "chance", "known")
+    per_context = spark.createDataFrame(
+        [(r["context"], r["context_n"], r["context_seats"]) for r in sums], "context short, context_n long, context_seats double"
+    )
+    chances = model.join(F.broadcast(per_context), "context").select(
+        "word", "context", F.log10(chance).cast("float").alias("chance"), "known"
     )
+    answers = asked.select("chunk", "i", "word", "context").join(chances, ["word", "context"]).select("chunk", "i", "chance", "known")
 
     def scored(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         answer = answer.sort_values("i")

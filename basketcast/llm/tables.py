@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     values that depend on how rows were dealt to tasks stay as written.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
