@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.tables import stored
+from basketcast.operators.joins import bounded_broadcast
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11111", "1101011", "110010011", "101101001")
@@ -83,7 +84,8 @@ def benchmark_overlaps(
         length = F.greatest(hit.n + hit.start - first, F.lit(0))
         return F.struct(hit.item_id.alias("item_id"), hit.start.alias("start"), F.slice("words", first + 1, length).alias("beside"))
 
-    laid = split.join(by_doc, "doc_id").select("doc_id", F.inline(F.transform("hits", beside))).join(items, "item_id")
+    hit_docs = bounded_broadcast(hits.select("doc_id").distinct())  # so that other texts are not shuffled
+    laid = split.join(hit_docs, "doc_id", "left_semi").join(by_doc, "doc_id").select("doc_id", F.inline(F.transform("hits", beside))).join(items, "item_id")
     item_part = F.slice("item_words", F.greatest(F.lit(1), 1 - F.col("start")), F.size("item_words"))
     same = F.size(F.filter(F.zip_with(item_part, "beside", lambda a, b: a == b), lambda x: x))
     return (
@@ -97,4 +99,4 @@ def benchmark_overlaps(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without the documents that contain a benchmark item."""
     leaks = stored(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated_ids")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(bounded_broadcast(leaks), "doc_id", "left_anti").select(docs.columns)

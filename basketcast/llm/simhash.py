@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.components import connected_components
 from basketcast.llm.tables import stored, without_repeated_keys
+from basketcast.operators.joins import bounded_broadcast
 
 SEED = 42
 SEGMENTS = 32
@@ -112,5 +113,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """docs with one row of each near-duplicate group: that with the smallest id. Rows without an id stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return without_repeated_keys(docs.join(copies, "doc_id", "left_anti"), "doc_id")
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicate_ids")
+    return without_repeated_keys(docs.join(bounded_broadcast(copies), "doc_id", "left_anti"), "doc_id")
