@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketcast.llm import decontamination, mixing, quality_rules, sharding, simhash
 from basketcast.llm.queries import MAX_DIFFERING_BITS, SHARDS, SHINGLE_WORDS
 from basketcast.llm.tables import stored, word_count
+from basketcast.operators.joins import bounded_broadcast
 from basketcast.session import table_path
 
 
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     copies = mixing.mix(sized, mixing.ranked_weights(docs)).where("copies > 0")
     taken = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return docs.join(bounded_broadcast(stored(taken, "taken_documents")), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
