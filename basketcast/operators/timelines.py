@@ -7,8 +7,6 @@ array is expanded back to one element per event inside the final row.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,27 +43,16 @@ def with_summary(timelines: DataFrame) -> DataFrame:
     )
 
 
-def merge_timelines(stored: DataFrame, new_events: DataFrame, from_date: date) -> DataFrame:
-    """Stored timelines with the events dated from_date or later replaced by new_events.
-
-    Events of stored timelines on or after from_date are dropped and the new
-    events merged in order, so merging the same days twice gives the same table.
-    Keys new to the table are inserted; keys left without events disappear.
-    """
-    cutoff = F.lit(from_date).cast("timestamp_ntz")
-    kept = stored.select(
-        *TIMELINE_KEYS, F.filter("events", lambda e: e["ts"] < cutoff).alias("old")
-    )
-    fresh = build_timelines(new_events.where(F.col("event_date") >= F.lit(from_date))).select(
-        *TIMELINE_KEYS, F.col("events").alias("new")
-    )
-    merged = kept.join(fresh, TIMELINE_KEYS, "full_outer").select(
-        *TIMELINE_KEYS,
-        F.array_sort(
-            F.concat(
-                F.coalesce("old", F.array().cast(stored.schema["events"].dataType)),
-                F.coalesce("new", F.array().cast(stored.schema["events"].dataType)),
-            )
-        ).alias("events"),
+def daily_slices(events: DataFrame) -> DataFrame:
+    """The part of each timeline that lies on one event date: keys, event_date, events in order."""
+    counted = events.groupBy(*TIMELINE_KEYS, "event_date", "ts", "behavior").agg(F.count(F.lit(1)).alias("n"))
+    grouped = counted.groupBy(*TIMELINE_KEYS, "event_date").agg(
+        F.array_sort(F.collect_list(F.struct("ts", "behavior", "n"))).alias("_counts")
     )
-    return with_summary(merged.where(F.size("events") > 0))
+    return grouped.select(*TIMELINE_KEYS, _expand(F.col("_counts")).alias("events"), "event_date")
+
+
+def join_slices(slices: DataFrame) -> DataFrame:
+    """Whole timelines from their daily slices, laid end to end by date."""
+    grouped = slices.groupBy(*TIMELINE_KEYS).agg(F.array_sort(F.collect_list(F.struct("event_date", "events"))).alias("_days"))
+    return with_summary(grouped.select(*TIMELINE_KEYS, F.flatten(F.col("_days.events")).alias("events")))

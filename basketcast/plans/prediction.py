@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import (
+    EmptyClassError,
     balanced_bags as draw_bags,
     class_counts,
     fit_per_bag,
@@ -211,7 +212,7 @@ def train_l1_selected_classifier(
     lasso = LogisticRegression(featuresCol="_sv", labelCol="label", elasticNetParam=1.0, regParam=reg).fit(scaled)
     kept = [i for i, w in enumerate(lasso.coefficients.toArray().tolist()) if w != 0.0]
     if not kept:
-        kept = list(range(len(MERGED_FEATURES)))
+        raise ValueError(f"the L1 penalty {reg} leaves no feature; use a smaller one")
     slicer = VectorSlicer(inputCol="_fv", outputCol="_sel", indices=kept)
     weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * max(positives, 1)))).otherwise(
         F.lit(total / (2.0 * max(total - positives, 1)))
@@ -304,7 +305,10 @@ def walk_forward_evaluation(
     k: int = TOP_K,
     threads: int = 4,
 ) -> DataFrame:
-    """Train on P-2 and P-1 and evaluate the top K on P, for every P of a range."""
+    """Train on P-2 and P-1 and evaluate the top K on P, for every P of a range.
+
+    A day whose training days lack buyers or non-buyers has no model and no hits.
+    """
     days = day_range(first, last)
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, day_range(first - timedelta(days=2), last))
@@ -312,8 +316,12 @@ def walk_forward_evaluation(
 
     def run(p: date) -> DataFrame:
         train_days = [p - timedelta(days=2), p - timedelta(days=1)]
-        models = _gbt_models(rows, train_days)
         path = run_dir(spark, "walk_forward_top")
+        try:
+            models = _gbt_models(rows, train_days)
+        except EmptyClassError as missing:
+            log.warning("no model for %s, which counts as no hits: %s", p, missing)
+            return spark.createDataFrame([], "target_date date, rank int, user_id long, item_id long, score double")
         _ranked(models, rows, p, k).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.labels import distinct_labels as collapse_labels
 from basketcast.operators.labels import purchase_labels
-from basketcast.operators.rollup import TIMELINE_KEYS
-from basketcast.operators.timelines import TIMELINE_COLUMNS, build_timelines, merge_timelines
-from basketcast.plans.common import ShopData
+from basketcast.operators.timelines import TIMELINE_COLUMNS, build_timelines, daily_slices, join_slices
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, parse_actions, quarantine_actions, read_actions
 from basketcast.sources.catalog import catalog_items, catalog_listings, read_catalog
@@ -95,59 +93,52 @@ def import_timeline_text(spark: SparkSession, data_dir: str, text_path: str | No
     return read_timeline_text(spark, text_path)
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*TIMELINE_KEYS), F.lit(buckets)).cast("int")
+def store_timeline_dates(events: DataFrame, path: str) -> None:
+    """Write the timeline slices of every date that `events` has, replacing those dates only.
 
-
-def store_timelines(timelines: DataFrame, path: str, buckets: int) -> None:
-    """Write timelines partitioned by a hash bucket of the key (dynamic overwrite)."""
+    `events` must hold all events of its dates. Storing a date again changes
+    nothing, and dates stored before or after it stay as they are.
+    """
     (
-        timelines.withColumn("bucket", _bucket(buckets))
+        daily_slices(events)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("event_date")
         .parquet(path)
     )
 
 
-def merge_into_timelines(
-    spark: SparkSession, store_path: str, new_events: DataFrame, from_date: date, buckets: int
-) -> None:
-    """Merge the events dated from_date or later into a stored timeline table.
+def merge_late_rows(events: DataFrame, late: DataFrame, path: str) -> None:
+    """Bring stored timelines up to date after `late` events arrived for earlier dates.
 
-    Only the hash buckets the new events touch are read and rewritten. Events of
-    those days already in the table are replaced, so repeating a merge is a no-op.
-    The merged buckets are staged first, because a table cannot be read and
-    overwritten by the same job.
+    Each date that a late event belongs to is rebuilt from `events`, the whole log,
+    late events included.
     """
-    fresh = new_events.where(F.col("event_date") >= F.lit(from_date))
-    touched = fresh.select(_bucket(buckets).alias("bucket")).distinct()
-    stored = spark.read.parquet(store_path).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = merge_timelines(stored.select(*TIMELINE_COLUMNS), fresh, from_date)
-    staging = run_dir(spark, "timeline_merge")
-    merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(store_path)
-    )
+    dates = late.select("event_date").distinct()
+    store_timeline_dates(events.join(dates, "event_date", "left_semi"), path)
+
+
+def read_timelines(spark: SparkSession, path: str) -> DataFrame:
+    """Whole timelines from a table of stored dates."""
+    return join_slices(spark.read.parquet(path)).select(*TIMELINE_COLUMNS)
 
 
 def timeline_incremental_merge(
     spark: SparkSession,
     data_dir: str,
     from_date: date = date(2026, 4, 1),
-    buckets: int = 16,
     store_path: str | None = None,
 ) -> DataFrame:
-    """Timelines stored from events before from_date, then the later days merged in."""
+    """Timelines stored from events before from_date, then the later days merged in.
+
+    A merge writes the slices of the merged dates only, so its cost follows the new
+    days and not the stored history.
+    """
     events = load_events(spark, table_path(data_dir, "user_actions"))
     path = store_path or run_dir(spark, "timeline_store")
-    store_timelines(build_timelines(events.where(F.col("event_date") < F.lit(from_date))), path, buckets)
-    merge_into_timelines(spark, path, events, from_date, buckets)
-    return spark.read.parquet(path).select(*TIMELINE_COLUMNS)
+    store_timeline_dates(events.where(F.col("event_date") < F.lit(from_date)), path)
+    store_timeline_dates(events.where(F.col("event_date") >= F.lit(from_date)), path)
+    return read_timelines(spark, path)
 
 
 def read_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +163,3 @@ def combined_channel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     log = load_events(spark, table_path(data_dir, "user_actions")).select(*cols, F.lit("log").alias("channel"))
     lines = read_raw_log_lines(spark, data_dir).select(*cols, F.lit("lines").alias("channel"))
     return log.unionByName(lines)
-
-
-def both_channels_data(spark: SparkSession, data_dir: str) -> ShopData:
-    """Shop data whose events are both channels, for feature jobs that read them."""
-    events = combined_channel_events(spark, data_dir).drop("channel")
-    return ShopData.load(spark, data_dir, events=events)

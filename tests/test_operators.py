@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import EmptyClassError, balanced_bags
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
-from basketcast.operators.timelines import build_timelines, merge_timelines
+from basketcast.operators.timelines import build_timelines
+from basketcast.plans.preprocess import merge_late_rows, read_timelines, store_timeline_dates
 from basketcast.session import run_dir
 from basketcast.sources.snapshots import read_snapshot, write_snapshot
 from basketcast.sources.timeline_text import pack_timelines, unpack_timelines
@@ -104,16 +105,24 @@ def test_timelines_order_and_text_round_trip(spark):
     assert plain.exceptAll(back).count() == 0
 
 
-def test_incremental_merge_equals_rebuild_and_is_idempotent(spark):
+def test_merging_any_day_again_or_late_rows_equals_a_rebuild(spark):
     events = _events(spark, EVENTS)
-    cut = date(2026, 4, 1)
-    stored = build_timelines(events.where(F.col("event_date") < cut))
-    once = merge_timelines(stored, events, cut)
-    twice = merge_timelines(once, events, cut)
+    path = run_dir(spark, "timelines_test")
     full = build_timelines(events)
-    for merged in (once, twice):
+
+    def assert_complete() -> None:
+        merged = read_timelines(spark, path)
         assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
+    days = sorted(r[0] for r in events.select("event_date").distinct().collect())
+    for day in [*days, days[0], days[-2]]:
+        store_timeline_dates(events.where(F.col("event_date") == day), path)
+    assert_complete()
+    first = events.where(F.col("event_date") == days[0])
+    store_timeline_dates(first.limit(1), path)  # the other rows of that day have yet to arrive
+    merge_late_rows(events, first, path)
+    assert_complete()
+
 
 def test_rewriting_one_day_keeps_the_others(spark):
     path = run_dir(spark, "snapshot_test")
