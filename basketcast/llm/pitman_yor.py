@@ -7,10 +7,12 @@ that all contexts share, whose own tables draw from all words evenly. Where peop
 is sampled: in each step one customer of every word gets up and is seated anew, given
 all others. Probabilities are averaged over the later steps.
 
-Texts are kept as chunks of numbered words. A chunk asks for each pair of context and
-word it holds once, so what moves between tasks is distinct pairs, not words. Words are
-sampled in groups, each with all its contexts; restaurant totals are those from before
-sampling, so groups need not wait for each other.
+Texts are kept as chunks of numbered words. Words are dealt to groups by their hash. A
+chunk sends each group one packet with the distinct pairs of context and word it holds,
+so what moves between tasks is packed arrays of pairs, not words. A group adds up its
+packets as they come in, samples its words with all their contexts, and answers each
+packet with probabilities. Restaurant totals are those from before sampling, so groups
+need not wait for each other.
 
 Each text ends with an end mark, which counts as a word and as the context of the first
 one. Null texts are empty. Words outside the training texts share one probability. Every
@@ -32,8 +34,8 @@ from basketcast.llm.tables import stored
 DISCOUNT, STRENGTH = 0.6, 1.0
 CONTEXTS = 255
 CHUNK_CHARS = 24_000_000
-# Pairs sampled together, about.
-GROUP_PAIRS = 300_000
+# Words that the chunks send to one group, about; a word counts once for each chunk that has it.
+GROUP_WORDS = 200_000
 STEPS, BURN_IN = 24, 8
 # A word can become a context only if it makes up this share of some chunk.
 FREQUENT = 1 / 4000
@@ -123,7 +125,7 @@ def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "words": np.concatenate(codes),
             "hashes": hashes,
         }
-        return pd.DataFrame({name: [values.tobytes()] for name, values in parts.items()})
+        return pd.DataFrame({name: [values.tobytes()] for name, values in parts.items()} | {"vocabulary": [len(numbers)]})
 
     for batch in batches:
         for doc_id, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
@@ -140,115 +142,190 @@ def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield chunk()
 
 
-CHUNK = "doc_ids binary, held_out binary, lengths binary, words binary, hashes binary"
+CHUNK = "doc_ids binary, held_out binary, lengths binary, words binary, hashes binary, vocabulary long"
 
 
-def _pairs(chunk: pd.Series, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a chunk: the distinct pairs as context << 32 | word, each word's pair, and which words are for training."""
-    words, hashes = np.frombuffer(chunk["words"], np.int32), np.frombuffer(chunk["hashes"], np.int64)
-    place = np.searchsorted(contexts, hashes).clip(max=len(contexts) - 1)
-    context_of = np.where(contexts[place] == hashes, place + 1, 0)
-    pairs = context_of[np.concatenate([[0], words[:-1]])] << 32 | words
-    distinct, at = np.unique(pairs, return_inverse=True)
-    train = np.repeat(~np.frombuffer(chunk["held_out"], bool), np.frombuffer(chunk["lengths"], np.int64))
-    return distinct, at, train
+class Pairs:
+    """The distinct pairs of context and word of a chunk, in order of group, word and context."""
+
+    def __init__(self, chunk: pd.Series, contexts: np.ndarray, groups: int):
+        words, hashes = np.frombuffer(chunk["words"], np.int32), np.frombuffer(chunk["hashes"], np.int64)
+        place = np.searchsorted(contexts, hashes).clip(max=len(contexts) - 1)
+        context_of = np.where(contexts[place] == hashes, place + 1, 0)
+        distinct, at = np.unique(context_of[np.concatenate([[0], words[:-1]])] << 32 | words, return_inverse=True)
+        word, context = hashes[distinct & 0xFFFFFFFF], (distinct >> 32).astype(np.uint8)
+        order = np.lexsort((context, word, word % groups))
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.word, self.context, self.group = word[order], context[order], word[order] % groups
+        self.of_token = rank[at]
+
+    def packets(self, **columns: np.ndarray) -> pd.DataFrame:
+        """One row per group, with its part of each column as bytes."""
+        starts = np.flatnonzero(np.diff(self.group, prepend=-1))
+        parts = {name: [part.tobytes() for part in np.split(values, starts[1:])] for name, values in columns.items()}
+        return pd.DataFrame({"group": self.group[starts].astype(np.int32)} | parts)
+
+
+def _in_training(chunk: pd.Series) -> np.ndarray:
+    """Whether each word of a chunk belongs to a training text."""
+    return np.repeat(~np.frombuffer(chunk["held_out"], bool), np.frombuffer(chunk["lengths"], np.int64))
+
+
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(word, context, count) of several packets as one, sorted, each pair once; pairs without a count drop out."""
+    word, context, count = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((context, word))
+    order = order[count[order] > 0]
+    word, context, count = word[order], context[order], count[order]
+    first = np.ones(len(word), bool)
+    first[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
+    starts = np.flatnonzero(first)
+    return word[starts], context[starts], np.add.reduceat(count, starts) if len(starts) else count
+
+
+def _group_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The counts of one group from all its packets. Memory holds distinct pairs, however many packets repeat them."""
+    total, parts, waiting, group = (np.empty(0, np.int64), np.empty(0, np.uint8), np.empty(0, np.int64)), [], 0, None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            group = row.group
+            parts.append((np.frombuffer(row.words, np.int64), np.frombuffer(row.contexts, np.uint8), np.frombuffer(row.counts, np.int32)))
+            waiting += len(parts[-1][0])
+            if waiting > max(GROUP_WORDS, len(total[0])):
+                total, parts, waiting = _added_up([total, *parts]), [], 0
+    if group is not None:
+        word, context, count = _added_up([total, *parts])
+        words, pairs = np.unique(word, return_counts=True)
+        yield pd.DataFrame(
+            {
+                "group": [group], "words": [words.tobytes()], "pairs": [pairs.astype(np.uint16).tobytes()],
+                "contexts": [context.tobytes()], "counts": [count.astype(np.int64).tobytes()],
+                "vocabulary": [len(words)], "tables": [np.bincount(context, minlength=CONTEXTS + 1)],
+            }
+        )
 
 
 def _frequent_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for _, chunk in batch.iterrows():
             words = np.frombuffer(chunk["words"], np.int32)
-            train = np.repeat(~np.frombuffer(chunk["held_out"], bool), np.frombuffer(chunk["lengths"], np.int64))
+            train = _in_training(chunk)
             n = np.bincount(words[train])
             often = np.flatnonzero(n > FREQUENT * max(train.sum(), 1))
             yield pd.DataFrame({"word": np.frombuffer(chunk["hashes"], np.int64)[often], "n": n[often]})
 
 
+def _sums(df: DataFrame, column: str) -> np.ndarray:
+    """Sums of an array column by place; there is one place for each context."""
+    rows = df.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
+    sums = np.zeros(CONTEXTS + 1)
+    for row in rows:
+        sums[row["pos"]] = row["sum"]
+    return sums
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per row of docs (doc_id, text), learning from the rows where held_out is false.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score (add-one word
     frequencies) and score, both log10 probabilities of the whole text.
     """
-    spark = docs.sparkSession
     # Ids travel with their chunk, so a text is read once and never joined again.
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chunks = stored(rows.mapInPandas(_chunked, CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
     frequent = chunks.select("held_out", "lengths", "words", "hashes").mapInPandas(_frequent_words, "word long, n long")
     top = frequent.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
     contexts = np.array(sorted(r["word"] for r in top) or [0], np.int64)
+    groups = 1 + (chunks.agg(F.sum("vocabulary")).first()[0] or 0) // GROUP_WORDS
 
-    def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_packets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, chunk in batch.iterrows():
-                distinct, at, train = _pairs(chunk, contexts)
+                pairs = Pairs(chunk, contexts, groups)
+                counts = np.bincount(pairs.of_token[_in_training(chunk)], minlength=len(pairs.word))
+                yield pairs.packets(words=pairs.word, contexts=pairs.context, counts=counts.astype(np.int32))
+
+    counts = stored(
+        chunks.mapInPandas(count_packets, "group int, words binary, contexts binary, counts binary")
+        .repartitionById(groups, "group")
+        .mapInPandas(
+            _group_counts,
+            "group int, words binary, pairs binary, contexts binary, counts binary, vocabulary long, tables array<long>",
+        ),
+        "word_pairs",
+    )
+    tables, vocabulary = _sums(counts, "tables"), counts.agg(F.sum("vocabulary")).first()[0] or 0
+
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                context, count = np.frombuffer(row.contexts, np.uint8), np.frombuffer(row.counts, np.int64)
+                word = np.repeat(np.arange(row.vocabulary), np.frombuffer(row.pairs, np.uint16))
+                open_weight = STRENGTH + DISCOUNT * tables[context]
+                seats, customers, own = sample_tables(word, count, open_weight, tables.sum(), vocabulary, row.group)
+                known = np.bincount(word, weights=count, minlength=row.vocabulary).astype(np.int64)
                 yield pd.DataFrame(
                     {
-                        "chunk": chunk["chunk"],
-                        "i": np.arange(len(distinct), dtype=np.int32),
-                        "word": np.frombuffer(chunk["hashes"], np.int64)[distinct & 0xFFFFFFFF],
-                        "context": (distinct >> 32).astype(np.int16),
-                        "n": np.bincount(at[train], minlength=len(distinct)),
+                        "group": [row.group], "words": [row.words], "pairs": [row.pairs], "contexts": [row.contexts],
+                        "excess": [(count - DISCOUNT * seats).astype(np.float32).tobytes()],
+                        "shared": [(customers - DISCOUNT * own).astype(np.float32).tobytes()],
+                        "known": [known.tobytes()], "own": [own.sum()],
+                        "customers": [np.bincount(context, weights=count, minlength=CONTEXTS + 1)],
+                        "seats": [np.bincount(context, weights=seats, minlength=CONTEXTS + 1)],
                     }
                 )
 
-    asked = chunks.mapInPandas(requests, "chunk long, i int, word long, context short, n long")
-    pairs = stored(asked.groupBy("word", "context").agg(F.sum("n").alias("n")), "word_pairs")
-    seen = F.col("n") > 0
-    totals = pairs.groupBy("context").agg(F.sum("n").alias("n"), F.count_if(seen).alias("tables"), F.count("*").alias("pairs")).collect()
-    tables = np.zeros(CONTEXTS + 1)  # contexts are few by construction
-    for row in totals:
-        tables[row["context"]] = row["tables"]
-    guess = float(pairs.where(seen).agg(F.approx_count_distinct("word", 0.01)).first()[0])
-    groups = max(1, sum(r["pairs"] for r in totals) // GROUP_PAIRS)
-
-    def sampled(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["word", "context"], ignore_index=True)
-        names, word = np.unique(group["word"].to_numpy(), return_inverse=True)
-        count, context = group["n"].to_numpy(np.int64), group["context"].to_numpy()
-        seats, customers, own = sample_tables(
-            word, count, STRENGTH + DISCOUNT * tables[context], tables.sum(), guess, int(names[0]) & 0xFFFFFFFF
-        )
-        known = np.bincount(word, weights=count, minlength=len(names))
-        return pd.DataFrame(
-            {
-                "word": group["word"], "context": context, "n": count, "seats": seats, "customers": customers[word],
-                "own": own[word], "known": known[word].astype(np.int64), "first": np.diff(word, prepend=-1) > 0,
-            }
-        )
+    packed = "group int, words binary, pairs binary, contexts binary, excess binary, shared binary, known binary"
+    model = stored(counts.mapInPandas(sampled, f"{packed}, own double, customers array<double>, seats array<double>"), "word_model")
+    customers, seats, own = _sums(model, "customers"), _sums(model, "seats"), model.agg(F.sum("own")).first()[0] or 0.0
+    n = int(customers.sum())
+    fresh = (STRENGTH + DISCOUNT * own) / (vocabulary + 1)
 
-    model = stored(
-        pairs.groupBy(F.pmod(F.xxhash64("word"), F.lit(groups))).applyInPandas(
-            sampled, "word long, context short, n long, seats double, customers double, own double, known long, first boolean"
-        ),
-        "word_model",
-    )
-    by_context = model.groupBy("context").agg(
-        F.sum("n").alias("context_n"), F.sum("seats").alias("context_seats"),
-        F.sum(F.when(F.col("first"), F.col("own")).otherwise(0.0)).alias("own"), F.count_if(F.col("first") & (F.col("known") > 0)).alias("words"),
-    )
-    sums = by_context.collect()  # a row for each context
-    n, vocabulary = sum(r["context_n"] for r in sums), sum(r["words"] for r in sums)
-    parent, own = sum(r["context_seats"] for r in sums), sum(r["own"] for r in sums)
-    shared = (F.col("customers") - DISCOUNT * F.col("own") + (STRENGTH + DISCOUNT * own) / (vocabulary + 1)) / (STRENGTH + parent)
-    chance = (F.col("n") - DISCOUNT * F.col("seats") + (STRENGTH + DISCOUNT * F.col("context_seats")) * shared) / (
-        STRENGTH + F.col("context_n")
-    )
-    per_context = spark.createDataFrame(
-        [(r["context"], r["context_n"], r["context_seats"]) for r in sums], "context short, context_n long, context_seats double"
-    )
-    chances = model.join(F.broadcast(per_context), "context").select(
-        "word", "context", F.log10(chance).cast("float").alias("chance"), "known"
+    def question_packets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, chunk in batch.iterrows():
+                pairs = Pairs(chunk, contexts, groups)
+                yield pairs.packets(words=pairs.word, contexts=pairs.context).assign(chunk=chunk["chunk"])
+
+    def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Answers packets of a group, whose model comes first."""
+        last = np.iinfo(np.int64).max  # ends each list, so that a search always has a place
+        for batch in batches:
+            answers = []
+            for row in batch.itertuples(index=False):
+                word, context = np.frombuffer(row.words, np.int64), np.frombuffer(row.contexts, np.uint8)
+                if row.chunk < 0:
+                    sizes = np.frombuffer(row.pairs, np.uint16)
+                    names, pair = np.append(word, last), np.append(np.repeat(np.arange(len(word)), sizes) << 8 | context, last)
+                    excess, shared = (np.append(np.frombuffer(x, np.float32), 0.0) for x in (row.excess, row.shared))
+                    known = np.append(np.frombuffer(row.known, np.int64), 0)
+                    continue
+                place = np.searchsorted(names, word)
+                place[names[place] != word] = len(names) - 1
+                at = np.searchsorted(pair, place << 8 | context)
+                here = np.where(pair[at] == place << 8 | context, excess[at], 0.0)
+                parent = (shared[place] + fresh) / (STRENGTH + seats.sum())
+                chance = (here + (STRENGTH + DISCOUNT * seats[context]) * parent) / (STRENGTH + customers[context])
+                answers.append((row.chunk, row.group, np.log10(chance).astype(np.float32).tobytes(), known[place].tobytes()))
+            yield pd.DataFrame(answers, columns=["chunk", "group", "chances", "known"])
+
+    questions = chunks.mapInPandas(question_packets, "group int, words binary, contexts binary, chunk long")
+    first = model.select(*(c.split()[0] for c in packed.split(", "))).withColumn("chunk", F.lit(-1).cast("long"))
+    answers = (
+        first.unionByName(questions, allowMissingColumns=True)
+        .repartitionById(groups, "group")
+        .sortWithinPartitions("chunk")
+        .mapInPandas(answered, "chunk long, group int, chances binary, known binary")
     )
-    answers = asked.select("chunk", "i", "word", "context").join(chances, ["word", "context"]).select("chunk", "i", "chance", "known")
 
     def scored(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-        answer = answer.sort_values("i")
-        row = chunk.iloc[0]
-        _, at, _ = _pairs(row, contexts)
+        answer, row = answer.sort_values("group"), chunk.iloc[0]
+        at = Pairs(row, contexts, groups).of_token
         lengths = np.frombuffer(row["lengths"], np.int64)
         starts = np.cumsum(lengths) - lengths
-        known = answer["known"].to_numpy()[at]
+        known = np.frombuffer(b"".join(answer["known"]), np.int64)[at]
+        chances = np.frombuffer(b"".join(answer["chances"]), np.float32).astype(np.float64)
         return pd.DataFrame(
             {
                 "doc_id": np.frombuffer(row["doc_ids"], np.int64),
@@ -257,7 +334,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64),
                 "train_tokens": n,
                 "base_score": np.add.reduceat(np.log10((known + 1) / (n + vocabulary + 1)), starts),
-                "score": np.add.reduceat(answer["chance"].to_numpy(np.float64)[at], starts),
+                "score": np.add.reduceat(chances[at], starts),
             }
         )
 
