@@ -28,6 +28,12 @@ def top_k(pair_scores: DataFrame, k: int) -> DataFrame:
     )
 
 
+def top_k_of_day(pair_scores: DataFrame, k: int) -> DataFrame:
+    """`top_k` for scores of a single target day: every task keeps its K best, whatever K is."""
+    best = pair_scores.orderBy("score", "user_id", "item_id").limit(k)
+    return top_k(best, k)
+
+
 def prediction_hits(top: DataFrame, labels: DataFrame) -> DataFrame:
     """Ranked pairs that were bought on their target day."""
     return top.join(labels.select("target_date", "user_id", "item_id"), ["target_date", "user_id", "item_id"], "left_semi")

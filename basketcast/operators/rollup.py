@@ -29,8 +29,8 @@ COUNT_COLUMNS = ["n", "b1", "b2", "b3", "b4"]
 NEVER = 100
 
 
-def daily_rollup(events: DataFrame) -> DataFrame:
-    """(user, item, category, event_date) with n and per-code counts b1..b4.
+def daily_rollup(events: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+    """(user, item, category, event_date and more_keys) with n and per-code counts b1..b4.
 
     `events` may still hold invalid rows (a NULL key, code or hour, as from
     `typed_actions`): they count nowhere, and a group without a valid row is
@@ -42,7 +42,7 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     for key in TIMELINE_KEYS:
         valid = valid & F.col(key).isNotNull()
     return (
-        events.groupBy(*TIMELINE_KEYS, "event_date")
+        events.groupBy(*TIMELINE_KEYS, "event_date", *more_keys)
         .agg(
             F.count_if(valid).alias("n"),
             F.count_if(valid & (b == CLICK)).alias("b1"),
@@ -69,7 +69,10 @@ USER_CATEGORY_CLUSTER = ["user_id", "category_id"]
 
 
 def with_targets(
-    daily: DataFrame, targets: Iterable[date] | date, cluster_by: Sequence[str] | None = None
+    daily: DataFrame,
+    targets: Iterable[date] | date,
+    cluster_by: Sequence[str] | None = None,
+    arrival: str | None = None,
 ) -> DataFrame:
     """Attach target_date and age to daily rows, keeping only history (age >= 1).
 
@@ -86,13 +89,21 @@ def with_targets(
     it by the rows before they multiply. Only keys without a hot value belong
     here: a (user, item, category) or (user, category) key spreads a hot item
     or user over many partitions, an item key alone would not.
+
+    `arrival` names a column with the day on which a row's events reached the log.
+    A row is then history only for target days after it, and the rows of one key
+    and day are added up per target day.
     """
     days = normalise_days(targets)
     if cluster_by and len(days) > 1:
         partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         daily = daily.repartition(partitions, *cluster_by)
     choices = F.array(*[F.lit(d) for d in days])
-    attached = daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > F.col("event_date"))))
+    known = F.greatest("event_date", arrival) if arrival else F.col("event_date")
+    attached = daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > known)))
+    if arrival:
+        sums = [F.sum(c).alias(c) for c in COUNT_COLUMNS]
+        attached = attached.groupBy("target_date", *TIMELINE_KEYS, "event_date").agg(*sums)
     return attached.withColumn("age", F.datediff("target_date", "event_date"))
 
 

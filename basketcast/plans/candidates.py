@@ -32,14 +32,19 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def merged_candidates(data: ShopData, days: Iterable[date] | date, with_user: bool = True) -> DataFrame:
-    """Candidates of the days with their merged features (124, or without user ones)."""
+def merged_candidates(
+    data: ShopData, days: Iterable[date] | date, with_user: bool = True, arrival: str | None = None
+) -> DataFrame:
+    """Candidates of the days with their merged features (124, or without user ones).
+
+    `arrival`: see `with_targets`; features then hold what was known at each day's midnight.
+    """
     days = normalise_days(days)
-    aged = with_targets(data.daily, days)
-    pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER)
+    aged = with_targets(data.daily, days, arrival=arrival)
+    pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER, arrival=arrival)
     cands = candidate_rule(user_item_features(pairs, data.items))
     uc = user_category_features(
-        with_targets(data.category_daily(), days, cluster_by=USER_CATEGORY_CLUSTER), data.categories
+        with_targets(data.category_daily(), days, cluster_by=USER_CATEGORY_CLUSTER, arrival=arrival), data.categories
     )
     item = item_features(aged, data.items)
     user = user_features(aged) if with_user else None
@@ -65,10 +70,14 @@ def purchase_candidates(spark: SparkSession, data_dir: str, target_date: date =
 
 
 def merge_candidate_features(
-    spark: SparkSession, data_dir: str, target_date: date = NEXT_DAY, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target_date: date = NEXT_DAY,
+    output_path: str | None = None,
+    rollup_path: str | None = None,
 ) -> DataFrame:
     """Candidates of target_date with all 124 features in merged order, stored per day."""
-    data = ShopData.load(spark, data_dir, stage=True)
+    data = ShopData.load(spark, data_dir, stage=True, rollup_path=rollup_path)
     path = output_path or run_dir(spark, "candidates")
     write_snapshot(merged_candidates(data, target_date), path)
     return read_snapshot(spark, path, USER_ITEM_KEYS + MERGED_FEATURES, [target_date])
@@ -102,11 +111,13 @@ def labelled_candidate_backfill(
     first: date = date(2026, 3, 15),
     last: date = date(2026, 4, 1),
     output_path: str | None = None,
+    rollup_path: str | None = None,
 ) -> DataFrame:
     """Labelled training rows for every day of a range, stored per target day."""
     days = day_range(first, last)
     path = output_path or run_dir(spark, "training_rows")
-    write_snapshot(labelled_vectors(ShopData.load(spark, data_dir, stage=True), days), path)
+    data = ShopData.load(spark, data_dir, stage=True, rollup_path=rollup_path)
+    write_snapshot(labelled_vectors(data, days), path)
     return read_snapshot(spark, path, USER_ITEM_KEYS + ["label", "features"], days)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.joins import BROADCAST_MAX_ROWS, bounded_counts, broadcast_if
 from basketcast.operators.rollup import daily_rollup
+from basketcast.plans.stored_rollup import read_rollup
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, read_actions, typed_actions
 from basketcast.sources.catalog import catalog_categories, catalog_items, read_catalog
@@ -45,8 +46,14 @@ class ShopData:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, data_dir: str, events: DataFrame | None = None, stage: bool = False
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        events: DataFrame | None = None,
+        stage: bool = False,
+        rollup_path: str | None = None,
     ) -> "ShopData":
+        """Inputs of a job; with rollup_path, counts come from that stored rollup and not from the log."""
         if events is None:
             log_path = table_path(data_dir, "user_actions")
             events = load_events(spark, log_path)
@@ -68,6 +75,8 @@ class ShopData:
             item_count=item_count,
             rows=rows,
         )
+        if rollup_path:
+            return replace(data, daily=read_rollup(spark, rollup_path), rows=None)
         return data.staged() if stage else data
 
     def staged(self) -> "ShopData":

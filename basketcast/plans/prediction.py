@@ -33,7 +33,7 @@ from basketcast.ml.ensemble import (
     score,
     spread,
 )
-from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
+from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k_of_day
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUT_POSITIONS, MODEL_INPUTS, USER_ITEM_KEYS
 from basketcast.operators.candidates import feature_array
 from basketcast.plans.candidates import day_range, labelled_vectors, merged_candidates
@@ -67,20 +67,24 @@ def materialised_rows(
 
 
 def _bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> DataFrame:
+    """The bags of the training days, drawn once and stored, since fitting reads them many times."""
     train = rows.where(F.col("target_date").isin(list(train_days)))
-    return draw_bags(train, USER_ITEM_KEYS, bags=BAGS, ratio=NEGATIVES_PER_POSITIVE, seed=seed)
+    bags = draw_bags(train, USER_ITEM_KEYS, bags=BAGS, ratio=NEGATIVES_PER_POSITIVE, seed=seed)
+    path = run_dir(rows.sparkSession, "bags")
+    bags.write.partitionBy("bag").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _gbt_models(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> list:
+def fit_boosted_bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> list:
     return fit_per_bag(_bags(rows, train_days, seed), lambda b: gbt(seed + b), bags=BAGS)
 
 
-def _ranked(models: list, rows: DataFrame, day: date, k: int) -> DataFrame:
+def rank_day(models: list, rows: DataFrame, day: date, k: int) -> DataFrame:
     scored = score(models, rows.where(F.col("target_date") == F.lit(day)))
-    return top_k(best_pair_scores(scored), k)
+    return top_k_of_day(best_pair_scores(scored), k)
 
 
-def _report(spark: SparkSession, top: DataFrame, data: ShopData, day: date, k: int) -> DataFrame:
+def report_day(spark: SparkSession, top: DataFrame, data: ShopData, day: date, k: int) -> DataFrame:
     labels = data.bought_pairs()
     days = spark.createDataFrame([(day,)], "target_date date")
     metrics = evaluate_top_k(top, labels, k, days=days)
@@ -96,9 +100,8 @@ def balanced_negative_bags(
     spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, seed: int = SEED
 ) -> DataFrame:
     """Three bags of all positives plus ten drawn negatives per positive (fewer if short)."""
-    rows = labelled_vectors(ShopData.load(spark, data_dir, stage=True), list(train_days))
-    bags = draw_bags(rows, USER_ITEM_KEYS, bags=BAGS, ratio=NEGATIVES_PER_POSITIVE, seed=seed)
-    return bags.select(F.col("bag").cast("int"), *USER_ITEM_KEYS, "label")
+    rows = materialised_rows(spark, ShopData.load(spark, data_dir, stage=True), list(train_days))
+    return _bags(rows, train_days, seed).select(F.col("bag").cast("int"), *USER_ITEM_KEYS, "label")
 
 
 def train_gbt_ensemble(
@@ -123,7 +126,7 @@ def score_ensemble(
     """Every candidate of `day` scored with the three-model ensemble (sum of P(not bought))."""
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day])
-    models = _gbt_models(rows, train_days)
+    models = fit_boosted_bags(rows, train_days)
     scored = score(models, rows.where(F.col("target_date") == F.lit(day)))
     return scored.select(*USER_ITEM_KEYS, "score")
 
@@ -139,12 +142,12 @@ def _whole_job(
 ) -> DataFrame:
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day], inputs)
-    models = _gbt_models(rows, train_days)
+    models = fit_boosted_bags(rows, train_days)
     path = output_path or run_dir(spark, "prediction")
     top_path = f"{path}/top"
-    _ranked(models, rows, day, k).write.mode("overwrite").parquet(top_path)
+    rank_day(models, rows, day, k).write.mode("overwrite").parquet(top_path)
     top = spark.read.parquet(top_path)
-    _report(spark, top, data, day, k).write.mode("overwrite").parquet(f"{path}/metrics")
+    report_day(spark, top, data, day, k).write.mode("overwrite").parquet(f"{path}/metrics")
     write_submission(top, f"{path}/submission")
     return top.select("rank", "user_id", "item_id")
 
@@ -256,7 +259,7 @@ def persist_and_reload_models(
     data = ShopData.load(spark, data_dir, stage=True)
     rows_path = store_rows(spark, data, [*train_days, day])
     rows = read_rows(spark, rows_path)
-    models = _gbt_models(rows, train_days)
+    models = fit_boosted_bags(rows, train_days)
     paths = save_models(models, models_path or run_dir(spark, "models"))
     before = score(models, rows.where(F.col("target_date") == F.lit(day)), "score_before")
     # A later job: a new session reads the stored rows and scores with the reloaded models.
@@ -270,26 +273,22 @@ def persist_and_reload_models(
 def daily_submission_from_saved_models(
     spark: SparkSession,
     data_dir: str,
+    models_path: str,
     day: date = NEXT_DAY,
     k: int = TOP_K,
-    models_path: str | None = None,
     output_path: str | None = None,
+    rollup_path: str | None = None,
 ) -> DataFrame:
-    """Production entry: load saved models, score `day`'s candidates, export the top K; no labels.
+    """Production entry: load the models saved at models_path, score `day`'s candidates, export the top K.
 
-    Without `models_path`, models are first trained on the two days before the
-    last labelled day and saved, as the persistence job does.
+    Needs no labels and trains nothing.
     """
-    data = ShopData.load(spark, data_dir, stage=True)
-    if models_path is None:
-        rows = materialised_rows(spark, data, list(TRAIN_DAYS))
-        models_path = run_dir(spark, "models")
-        save_models(_gbt_models(rows, TRAIN_DAYS), models_path)
+    data = ShopData.load(spark, data_dir, stage=True, rollup_path=rollup_path)
     models = load_models([f"{models_path}/bag={b}" for b in range(BAGS)])
     merged = merged_candidates(data, day, with_user=False).select(
         *USER_ITEM_KEYS, feature_array(MODEL_INPUTS).alias("features")
     )
-    top = _ranked(models, merged, day, k)
+    top = rank_day(models, merged, day, k)
     path = output_path or run_dir(spark, "daily_submission")
     top.write.mode("overwrite").parquet(f"{path}/top")
     ranked = spark.read.parquet(f"{path}/top")
@@ -318,11 +317,11 @@ def walk_forward_evaluation(
         train_days = [p - timedelta(days=2), p - timedelta(days=1)]
         path = run_dir(spark, "walk_forward_top")
         try:
-            models = _gbt_models(rows, train_days)
+            models = fit_boosted_bags(rows, train_days)
         except EmptyClassError as missing:
             log.warning("no model for %s, which counts as no hits: %s", p, missing)
             return spark.createDataFrame([], "target_date date, rank int, user_id long, item_id long, score double")
-        _ranked(models, rows, p, k).write.mode("overwrite").parquet(path)
+        rank_day(models, rows, p, k).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:

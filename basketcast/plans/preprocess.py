@@ -19,7 +19,7 @@ from basketcast.operators.timelines import TIMELINE_COLUMNS, build_timelines, da
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, parse_actions, quarantine_actions, read_actions
 from basketcast.sources.catalog import catalog_items, catalog_listings, read_catalog
-from basketcast.sources.lines import parse_lines, quarantine_lines, read_log_lines
+from basketcast.sources.lines import parse_lines, quarantine_lines, read_log_files, read_log_lines
 from basketcast.sources.snapshots import read_snapshot, write_snapshot
 from basketcast.sources.timeline_text import read_timeline_text, write_timeline_text
 
@@ -72,6 +72,15 @@ def log_to_timelines(spark: SparkSession, data_dir: str, output_path: str | None
     return spark.read.parquet(path).select(*TIMELINE_COLUMNS)
 
 
+def timelines_from_files(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Timelines of a folder of comma-separated log files; invalid lines go to a quarantine table beside them."""
+    lines = read_log_files(spark, folder)
+    path = output_path or run_dir(spark, "timelines_from_files")
+    quarantine_lines(lines).drop("line_no").write.mode("overwrite").parquet(f"{path}/quarantine")
+    build_timelines(parse_lines(lines)).write.mode("overwrite").parquet(f"{path}/timelines")
+    return spark.read.parquet(f"{path}/timelines").select(*TIMELINE_COLUMNS)
+
+
 def export_timeline_text(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Timelines written as packed text lines (a text folder); returns the lines."""
     events = load_events(spark, table_path(data_dir, "user_actions"))

@@ -60,7 +60,7 @@ def _checked(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_actions(raw: DataFrame) -> DataFrame:
+def typed_actions(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Every log row with its code and hour parsed (NULL when invalid), not filtered.
 
     For consumers that aggregate and count only valid rows themselves (see
@@ -74,6 +74,7 @@ def typed_actions(raw: DataFrame) -> DataFrame:
         "behavior",
         "ts",
         F.to_date("ts").alias("event_date"),
+        *(["landed_at"] if keep_landed_at else []),
     )
 
 

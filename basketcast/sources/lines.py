@@ -55,6 +55,14 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LINES_SCHEMA).parquet(path)
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of comma-separated log files. Only a line feed ends a line; lines have no number."""
+    text = spark.read.option("lineSep", "\n").text(folder)
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def _checked(lines: DataFrame) -> DataFrame:
     text = strip_ws(F.col("line"))
     fields = F.split(text, ",", -1)
