@@ -30,11 +30,12 @@ GROUP BY target_date, feature"""
 def _skew_of_day(t: date) -> str:
     complete = model_vectors_sql(t)
     known = complete.replace("FROM user_actions)", f"FROM user_actions WHERE landed_at < TIMESTAMP '{t} 00:00:00')")
-    return f"""SELECT target_date, feature, count(*) AS candidates, count(*) FILTER (NOT is_known) AS missing,
+    return f"""WITH c AS MATERIALIZED ({complete}), k AS MATERIALIZED ({known})
+SELECT target_date, feature, count(*) AS candidates, count(*) FILTER (NOT is_known) AS missing,
   count(*) FILTER (is_known AND a <> b) AS changed, avg(a) FILTER (is_known) AS mean_complete, avg(b) AS mean_known
 FROM (SELECT c.target_date, k.features IS NOT NULL AS is_known, unnest({_NAMES}) AS feature, unnest(c.features) AS a,
              unnest(k.features) AS b
-      FROM ({complete}) c LEFT JOIN ({known}) k USING (target_date, user_id, item_id, category_id))
+      FROM c LEFT JOIN k USING (target_date, user_id, item_id, category_id))
 GROUP BY target_date, feature"""
 
 

@@ -71,13 +71,13 @@ def test_forest_ranks_buyers_first(spark, shop):
 
 def test_nights_store_and_reuse_days(spark, shop, tmp_path):
     path = str(tmp_path)
-    ranked = nightly.nightly_prediction_cycle(spark, shop, k=K, output_path=path)
+    ranked = nightly.nightly_prediction_cycle(spark, shop, date(2026, 3, 31), date(2026, 4, 1), K, path)
     assert {(r["target_date"], r["count"]) for r in ranked.groupBy("target_date").count().collect()} == {
-        (date(2026, 3, 31), K), (date(2026, 4, 1), K), (date(2026, 4, 2), K)
+        (date(2026, 3, 31), K), (date(2026, 4, 1), K)
     }
     metrics = spark.read.parquet(f"{path}/metrics").collect()
-    assert len(metrics) >= 2
-    assert all(m["hits"] >= 0.6 * m["truth"] for m in metrics if m["target_date"] < date(2026, 4, 2))
+    assert len(metrics) == 2
+    assert all(m["hits"] >= 0.6 * m["truth"] for m in metrics)
 
 
 def test_a_night_without_buyers_has_no_rows(spark, shop, tmp_path):
