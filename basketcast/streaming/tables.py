@@ -1,0 +1,94 @@
+"""Tables that streaming jobs update batch by batch.
+
+Each micro-batch writes its changes to a folder of its own, with overwrite, so a
+batch that is replayed after a failure replaces its earlier attempt. After every
+MERGE_EVERY batches the whole table is written too, with all changes merged.
+Reading takes the last whole copy and the changes since, so neither a batch nor a
+reader goes through all batches ever written. Rows carry the bucket of their key,
+and a batch reads only the buckets into which its keys fall.
+
+Whole copies and changes before the last whole copy are not read again; whoever
+owns the folder may delete them by age.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from basketcast.operators.rollup import COUNT_COLUMNS, TIMELINE_KEYS
+
+# Fixed for the life of a table: its folders are found by these numbers.
+MERGE_EVERY = 8
+BUCKETS = 32
+# Writing tasks per bucket, so that a hot key is not written by one task.
+SLICES = 4
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def latest_of(*keys: str) -> Merge:
+    """Keeps the row of the highest batch id for every key."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+    return merge
+
+
+def summed_counts(rows: DataFrame) -> DataFrame:
+    """Daily rollup rows of several batches, added up."""
+    return rows.groupBy(*TIMELINE_KEYS, "event_date").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table at `path`, bucketed by `key`; `merge` turns rows with a batch_id into current ones."""
+
+    path: str
+    key: tuple[str, ...]
+    merge: Merge
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)).cast("int")
+
+    def _store(self, rows: DataFrame, folder: str, batch_id: int) -> None:
+        part = F.pmod(F.hash(*rows.columns), F.lit(SLICES))
+        dealt = rows.withColumn("_bucket", self._bucket()).repartition("_bucket", part)
+        dealt.write.mode("overwrite").parquet(f"{self.path}/{folder}/batch_id={batch_id}")
+
+    def _rows(self, spark: SparkSession, upto: int) -> DataFrame:
+        """The last whole copy before batch `upto` and all changes since."""
+        first = upto // MERGE_EVERY * MERGE_EVERY
+        changes = f"{self.path}/changes"
+        rows = spark.read.option("basePath", changes).parquet(*(f"{changes}/batch_id={i}" for i in range(first, upto + 1)))
+        if first:
+            whole = f"{self.path}/whole"
+            rows = rows.unionByName(spark.read.option("basePath", whole).parquet(f"{whole}/batch_id={first - 1}"))
+        return rows
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Stores the changes of a batch, and the whole table when it is due."""
+        self._store(changes, "changes", batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            self._store(self.merge(self._rows(changes.sparkSession, batch_id).drop("_bucket")), "whole", batch_id)
+
+    def changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What one batch wrote."""
+        return spark.read.parquet(f"{self.path}/changes/batch_id={batch_id}").drop("_bucket")
+
+    def of_keys(self, keys: DataFrame, upto: int) -> DataFrame:
+        """The rows of some keys as of batch `upto`; only their buckets are read."""
+        buckets = [r[0] for r in keys.select(self._bucket()).distinct().collect()]  # BUCKETS numbers at most
+        rows = self._rows(keys.sparkSession, upto).where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        return self.merge(rows.join(keys, list(self.key), "left_semi"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table."""
+        # Only folder names and row counts are read to find the last batch with changes.
+        last = spark.read.parquet(f"{self.path}/changes").agg(F.max("batch_id")).first()[0] or 0
+        return self.merge(self._rows(spark, last).drop("_bucket"))
