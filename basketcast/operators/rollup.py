@@ -100,7 +100,20 @@ def with_targets(
         daily = daily.repartition(partitions, *cluster_by)
     choices = F.array(*[F.lit(d) for d in days])
     known = F.greatest("event_date", arrival) if arrival else F.col("event_date")
-    attached = daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > known)))
+    return _aged(daily.withColumn("target_date", F.explode(F.filter(choices, lambda t: t > known))), arrival)
+
+
+def with_wanted_targets(daily: DataFrame, wanted: DataFrame, key: Sequence[str], arrival: str | None = None) -> DataFrame:
+    """Like `with_targets`, but only for the (key, target_date) in `wanted`, which are distinct.
+
+    Daily rows of other keys drop out before anything is aggregated, and a row is
+    repeated only for the days on which its key is wanted.
+    """
+    known = F.greatest("event_date", arrival) if arrival else F.col("event_date")
+    return _aged(daily.join(wanted, list(key)).where(F.col("target_date") > known), arrival)
+
+
+def _aged(attached: DataFrame, arrival: str | None) -> DataFrame:
     if arrival:
         sums = [F.sum(c).alias(c) for c in COUNT_COLUMNS]
         attached = attached.groupBy("target_date", *TIMELINE_KEYS, "event_date").agg(*sums)

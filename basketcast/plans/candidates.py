@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from basketcast.functions.ratios import rounded_ratio
 from basketcast.operators.candidates import candidate_rule, feature_array, merge_features
 from basketcast.operators.features import item_features, user_category_features, user_features, user_item_features
-from basketcast.operators.joins import FEATURE_BROADCAST_MAX_ROWS
+from basketcast.operators.joins import BROADCAST_MAX_ROWS, FEATURE_BROADCAST_MAX_ROWS, bounded_broadcast, bounded_count
 from basketcast.operators.labels import LABEL_COLUMNS, label_candidates
-from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_ITEM_KEYS
-from basketcast.operators.rollup import PAIR_CLUSTER, USER_CATEGORY_CLUSTER, normalise_days, with_targets
+from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_CATEGORY_KEYS, USER_ITEM_KEYS, USER_KEYS
+from basketcast.operators.rollup import PAIR_CLUSTER, USER_CATEGORY_CLUSTER, normalise_days, with_targets, with_wanted_targets
 from basketcast.plans.common import NEXT_DAY, PREDICT_DAY, TRAIN_DAYS, ShopData
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import parse_actions, read_actions
@@ -37,17 +37,29 @@ def merged_candidates(
 ) -> DataFrame:
     """Candidates of the days with their merged features (124, or without user ones).
 
+    Candidates are found and stored first. User-category and user features are then
+    computed for the candidates' users, categories and days only.
+
     `arrival`: see `with_targets`; features then hold what was known at each day's midnight.
     """
     days = normalise_days(days)
-    aged = with_targets(data.daily, days, arrival=arrival)
     pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER, arrival=arrival)
-    cands = candidate_rule(user_item_features(pairs, data.items))
+    path = run_dir(data.spark, "candidate_pairs")
+    candidate_rule(user_item_features(pairs, data.items)).write.parquet(path)
+    cands = data.spark.read.parquet(path)
+    groups = bounded_broadcast(cands.select(*USER_CATEGORY_KEYS).distinct())
     uc = user_category_features(
-        with_targets(data.category_daily(), days, cluster_by=USER_CATEGORY_CLUSTER, arrival=arrival), data.categories
+        with_wanted_targets(data.category_daily(), groups, USER_CATEGORY_CLUSTER, arrival), data.categories
     )
+    aged = with_targets(data.daily, days, arrival=arrival)
     item = item_features(aged, data.items)
-    user = user_features(aged) if with_user else None
+    user = None
+    if with_user:
+        users = cands.select(*USER_KEYS).distinct()
+        # Beyond the bound all users are computed: joining by user would put a crawler's rows in one task.
+        if bounded_count(users, BROADCAST_MAX_ROWS) <= BROADCAST_MAX_ROWS:
+            aged = with_wanted_targets(data.daily, F.broadcast(users), ["user_id"], arrival)
+        user = user_features(aged)
     # At most one item row per catalogue item and day.
     small_item = data.item_count * len(days) <= FEATURE_BROADCAST_MAX_ROWS
     return merge_features(cands, uc, item, user, broadcast_item=small_item)
