@@ -88,17 +88,23 @@ def _vectorised(df: DataFrame) -> DataFrame:
     return df.withColumn("_fv", array_to_vector("features"))
 
 
-def gbt(seed: int) -> GBTClassifier:
-    """Boosted trees: 50 trees of depth 3, learning rate 0.1."""
+def gbt(seed: int, trees: int = 50) -> GBTClassifier:
+    """Boosted trees of depth 3, learning rate 0.1."""
     return GBTClassifier(
-        featuresCol="_fv", labelCol="label", maxIter=50, maxDepth=3, stepSize=0.1, seed=seed
+        featuresCol="_fv", labelCol="label", maxIter=trees, maxDepth=3, stepSize=0.1, seed=seed
     )
 
 
-def forest(seed: int = 1) -> RandomForestClassifier:
-    """Random forest: 20 trees of depth 3, 10 features considered per split."""
+def weighted(rows: DataFrame, negative: float = 1.0, positive: float = 1.0) -> DataFrame:
+    """`rows` with the weight of their class, as `forest` needs it."""
+    return rows.withColumn("_weight", F.when(F.col("label") == 1, F.lit(positive)).otherwise(F.lit(negative)))
+
+
+def forest(seed: int = 1, trees: int = 20, inputs_per_split: int = 10) -> RandomForestClassifier:
+    """Random forest of depth 3 for `weighted` rows; inputs_per_split features are considered per split."""
     return RandomForestClassifier(
-        featuresCol="_fv", labelCol="label", numTrees=20, maxDepth=3, featureSubsetStrategy="10", seed=seed
+        featuresCol="_fv", labelCol="label", weightCol="_weight", numTrees=trees, maxDepth=3,
+        featureSubsetStrategy=str(inputs_per_split), seed=seed,
     )
 
 

@@ -32,6 +32,7 @@ from basketcast.ml.ensemble import (
     save_models,
     score,
     spread,
+    weighted,
 )
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k_of_day
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUT_POSITIONS, MODEL_INPUTS, USER_ITEM_KEYS
@@ -45,6 +46,7 @@ log = logging.getLogger(__name__)
 
 BAGS = 3
 NEGATIVES_PER_POSITIVE = 10
+L1_PENALTY = 0.01
 SEED = 17
 
 
@@ -66,7 +68,7 @@ def materialised_rows(
     return read_rows(spark, store_rows(spark, data, days, inputs))
 
 
-def _bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> DataFrame:
+def stored_bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> DataFrame:
     """The bags of the training days, drawn once and stored, since fitting reads them many times."""
     train = rows.where(F.col("target_date").isin(list(train_days)))
     bags = draw_bags(train, USER_ITEM_KEYS, bags=BAGS, ratio=NEGATIVES_PER_POSITIVE, seed=seed)
@@ -76,7 +78,7 @@ def _bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> Data
 
 
 def fit_boosted_bags(rows: DataFrame, train_days: Sequence[date], seed: int = SEED) -> list:
-    return fit_per_bag(_bags(rows, train_days, seed), lambda b: gbt(seed + b), bags=BAGS)
+    return fit_per_bag(stored_bags(rows, train_days, seed), lambda b: gbt(seed + b), bags=BAGS)
 
 
 def rank_day(models: list, rows: DataFrame, day: date, k: int) -> DataFrame:
@@ -101,7 +103,7 @@ def balanced_negative_bags(
 ) -> DataFrame:
     """Three bags of all positives plus ten drawn negatives per positive (fewer if short)."""
     rows = materialised_rows(spark, ShopData.load(spark, data_dir, stage=True), list(train_days))
-    return _bags(rows, train_days, seed).select(F.col("bag").cast("int"), *USER_ITEM_KEYS, "label")
+    return stored_bags(rows, train_days, seed).select(F.col("bag").cast("int"), *USER_ITEM_KEYS, "label")
 
 
 def train_gbt_ensemble(
@@ -110,7 +112,7 @@ def train_gbt_ensemble(
     """Fit one boosted-tree classifier per bag and store the three models; one row per bag."""
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, list(train_days))
-    bags = _bags(rows, train_days)
+    bags = stored_bags(rows, train_days)
     models = fit_per_bag(bags, lambda b: gbt(SEED + b), bags=BAGS)
     save_models(models, models_path or f"{run_dir(spark, 'models')}")
     return bags.groupBy(F.col("bag").cast("int").alias("bag")).agg(
@@ -177,22 +179,45 @@ def next_day_prediction_all_features(
 
 
 def train_forest_ensemble(
-    spark: SparkSession, data_dir: str, train_days: Sequence[date] = TRAIN_DAYS, day: date = PREDICT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    train_days: Sequence[date] = TRAIN_DAYS,
+    day: date = PREDICT_DAY,
+    trees: int = 20,
+    negative_weight: float = 1.0,
+    positive_weight: float = 1.0,
 ) -> DataFrame:
-    """One random forest per bag (20 trees, depth 3, 10 features per split); scores of `day`."""
+    """One random forest per bag (depth 3, 10 features per split); scores of `day`."""
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, [*train_days, day])
-    models = fit_per_bag(_bags(rows, train_days), lambda b: forest(1), bags=BAGS)
+    bags = weighted(stored_bags(rows, train_days), negative_weight, positive_weight)
+    models = fit_per_bag(bags, lambda b: forest(1, trees), bags=BAGS)
     scored = score(models, rows.where(F.col("target_date") == F.lit(day)))
     return scored.select(*USER_ITEM_KEYS, "score")
 
 
+class NoFeatureKept(ValueError):
+    """Raised when an L1 penalty leaves no feature to learn from."""
+
+
+def features_kept_by_l1(train: DataFrame, penalty: float) -> list[int]:
+    """Positions in `features` that a lasso logistic regression on standardised values gives a weight."""
+    train = train.select(array_to_vector("features").alias("_fv"), F.col("label").cast("double").alias("label"))
+    scaler = StandardScaler(inputCol="_fv", outputCol="_sv", withMean=True, withStd=True).fit(train)
+    lasso = LogisticRegression(featuresCol="_sv", labelCol="label", elasticNetParam=1.0, regParam=penalty)
+    weights = lasso.fit(scaler.transform(train)).coefficients.toArray().tolist()
+    kept = [i for i, w in enumerate(weights) if w != 0.0]
+    if not kept:
+        raise NoFeatureKept(f"the L1 penalty {penalty} leaves no feature; use a smaller one")
+    return kept
+
+
 def train_l1_selected_classifier(
     spark: SparkSession,
     data_dir: str,
     train_days: Sequence[date] = TRAIN_DAYS,
     day: date = PREDICT_DAY,
-    reg: float = 0.01,
+    reg: float = L1_PENALTY,
     classifier: str = "forest",
 ) -> DataFrame:
     """L1-penalised selection over all 124 features, then a class-weighted forest or boosted trees.
@@ -210,12 +235,7 @@ def train_l1_selected_classifier(
     train = spread(train, total).withColumn("_fv", array_to_vector("features")).withColumn(
         "label", F.col("label").cast("double")
     )
-    scaler = StandardScaler(inputCol="_fv", outputCol="_sv", withMean=True, withStd=True).fit(train)
-    scaled = scaler.transform(train)
-    lasso = LogisticRegression(featuresCol="_sv", labelCol="label", elasticNetParam=1.0, regParam=reg).fit(scaled)
-    kept = [i for i, w in enumerate(lasso.coefficients.toArray().tolist()) if w != 0.0]
-    if not kept:
-        raise ValueError(f"the L1 penalty {reg} leaves no feature; use a smaller one")
+    kept = features_kept_by_l1(train, reg)
     slicer = VectorSlicer(inputCol="_fv", outputCol="_sel", indices=kept)
     weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * max(positives, 1)))).otherwise(
         F.lit(total / (2.0 * max(total - positives, 1)))
@@ -244,7 +264,7 @@ def feature_importances(
     """Inputs the bag-0 boosted model relies on (importance >= floor), with index, position and name."""
     data = ShopData.load(spark, data_dir, stage=True)
     rows = materialised_rows(spark, data, list(train_days))
-    model = fit_per_bag(_bags(rows, train_days), lambda b: gbt(SEED + b), bags=1)[0]
+    model = fit_per_bag(stored_bags(rows, train_days), lambda b: gbt(SEED + b), bags=1)[0]
     return importances(spark, model, MODEL_INPUTS, MODEL_INPUT_POSITIONS, floor)
 
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.plans import nightly, prediction
+from basketcast.plans import model_comparison, nightly, prediction
 from basketcast.plans.common import PREDICT_DAY
 from basketcast.sources.actions import RAW_ACTIONS_SCHEMA
 
@@ -83,3 +83,32 @@ def test_nights_store_and_reuse_days(spark, shop, tmp_path):
 def test_a_night_without_buyers_has_no_rows(spark, shop, tmp_path):
     early = date(2026, 3, 28)  # no history two days before it
     assert nightly.nightly_prediction_cycle(spark, shop, early, early, K, str(tmp_path)).count() == 0
+
+
+def test_settings_are_compared_on_the_same_bags(spark, shop):
+    settings = [model_comparison.Setting("boosted", 5, boosted=True), *model_comparison.SETTINGS[1:3]]
+    rows = {r["setting"]: r for r in model_comparison.compare_classifier_settings(spark, shop, k=K, settings=settings).collect()}
+    assert list(rows) == ["boosted", "forest", "forest_positive_2"]
+    for row in rows.values():
+        assert row["hits"] >= 0.6 * row["truth"] > 0
+        assert row["precision"] == pytest.approx(row["hits"] / K, abs=1e-4)
+
+
+def test_a_penalty_that_keeps_nothing_stops_only_the_settings_that_select(spark, shop, caplog):
+    settings = [model_comparison.SETTINGS[1], model_comparison.SETTINGS[2]]
+    compared = model_comparison.compare_classifier_settings(spark, shop, k=K, settings=settings, l1_penalty=100.0).collect()
+    assert [r["hits"] is None for r in compared] == [False, True]
+    assert "penalty" in caplog.text
+
+
+def test_each_day_is_evaluated_even_without_a_model(spark, shop):
+    days = prediction.walk_forward_evaluation(spark, shop, date(2026, 3, 28), date(2026, 3, 30), k=K).orderBy("target_date").collect()
+    # The log starts on 27 March, so no day before 28 March has candidates to learn from.
+    assert [d["hits"] > 0 for d in days] == [False, True, True]
+
+
+def test_selected_features_rank_buyers_first(spark, shop):
+    bought = prediction.ShopData.load(spark, shop).bought_pairs().where(F.col("target_date") == F.lit(PREDICT_DAY))
+    scores = prediction.train_l1_selected_classifier(spark, shop)
+    buyers = scores.join(bought, ["target_date", "user_id", "item_id"], "left_semi")
+    assert buyers.agg(F.avg("score")).first()[0] < scores.agg(F.avg("score")).first()[0]
