@@ -2,26 +2,35 @@
 
 A rule names a host, which covers its subdomains, and the start of a path. Of the
 rules that fit an address, the longest decides. Addresses without a rule are judged
-by templates: the first segments of the paths of each host form a tree. A segment
-that varies (most of its siblings are rare) becomes a wildcard, and so does a branch
-whose share of blocked addresses does not differ from that of its siblings beyond
-chance. The share of blocked addresses among a template's judged ones, smoothed
-towards that of the same template on all hosts, decides whether it is rejected.
-
-Addresses without `://`, null ones included, have an empty host and path. Templates
-without any judged address take the smoothed share of the level above. Every
-input row gives one result row.
+by templates: the path segments of each host form a tree. Where a segment varies (it
+has many rare values), its rare values become one wildcard, except those whose share
+of blocked addresses differs from that of their siblings beyond chance. All other
+segments keep their names, at any depth.
+
+The share of blocked addresses is smoothed from the first segment to the last: at each
+step, first by the judged addresses under the same template on all hosts, then by
+those on the own host. So a branch that has no judged address on its host takes the
+share of its namesakes on other hosts, and one without namesakes that of the branch above.
+
+Addresses without `://`, null ones included, have an empty host and path. Slashes at
+the end of a path do not count as segments. Every input row gives one result row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.tables import stored
 
-DEPTH = 3
-MIN_SHARE = 0.05
+# A segment varies if it has so many rare values.
+MANY_VALUES = 20
+# A value is rare with fewer pages than this, or with less than this share of its siblings' pages.
+RARE_PAGES, RARE_SHARE = 10, 0.001
+# How likely chance alone makes one of the values of a segment stand out.
+CHANCE = 0.05
 PRIOR_COUNT = 10.0
 MAX_BLOCKED_SHARE = 0.5
 WILDCARD = "*"
@@ -46,68 +55,96 @@ def decided_by_rules(host: Column, path: Column, rules: list[Rule]) -> Column:
     return choice
 
 
-def _differs(blocked: Column, judged: Column, others_blocked: Column, others_judged: Column) -> Column:
-    """Whether two blocked shares differ by more than two standard errors."""
-    pooled = (blocked + others_blocked) / F.greatest(judged + others_judged, F.lit(1))
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(judged, F.lit(1)) + 1 / F.greatest(others_judged, F.lit(1))))
-    gap = F.abs(blocked / F.greatest(judged, F.lit(1)) - others_blocked / F.greatest(others_judged, F.lit(1)))
-    return (judged > 0) & (others_judged > 0) & (gap > 2 * error)
+def _differs(blocked: Column, judged: Column, all_blocked: Column, all_judged: Column, values: Column) -> Column:
+    """Whether the blocked share of one of many values differs from that of the others (likelihood ratio test)."""
+    others = (all_blocked - blocked + 1) / (all_judged - judged + 2)
+    own = blocked / judged
+
+    def term(count: Column, share: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(share / expected)).otherwise(0.0)
+
+    ratio = term(blocked, own, others) + term(judged - blocked, 1 - own, 1 - others)
+    return (judged > 0) & (all_judged > judged) & (ratio > F.log(values / CHANCE))
 
 
-def path_templates(addresses: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE) -> DataFrame:
-    """addresses (host, s0.., n, blocked, judged) with columns t0.. naming the template of each.
+def path_templates(addresses: DataFrame) -> DataFrame:
+    """addresses (host, segments, n, blocked, judged) with the column `names`: the segments, or wildcards in their place.
 
-    `addresses` has one row for each host and first segments, so a host with many
-    pages is no larger here than its number of different paths.
+    `addresses` has one row for each host and path, so a page that is listed many times
+    is no larger here than one listed once. Each round names one more segment. A path that shares its
+    branch with no other is named to its end at once, so rounds end where paths part for the last time.
     """
-    templates = addresses
-    for level in range(depth):
-        node = ["host", *(f"t{i}" for i in range(level))]
-        siblings = templates.groupBy(*node, f"s{level}").agg(*(F.sum(c).alias(c) for c in ("n", "blocked", "judged")))
-        parents = siblings.groupBy(*node).agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "blocked", "judged")))
-        common = (F.col("n") >= min_share * F.col("all_n")) & _differs(
-            F.col("blocked"), F.col("judged"), F.col("all_blocked") - F.col("blocked"), F.col("all_judged") - F.col("judged")
+    sums = [F.sum(c).alias(c) for c in ("n", "blocked", "judged")]
+    node, level, finished = ["host", "names"], 0, []
+    going = addresses.withColumn("names", F.array().cast("array<string>"))
+    while True:
+        finished.append(going.where(F.size("segments") <= F.size("names")))
+        going = going.where(F.size("segments") > F.size("names")).withColumn("segment", F.get("segments", F.lit(level)))
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        values = stored(going.groupBy(*node, "segment").agg(*sums, F.count("*").alias("paths")), "url_segments")
+        totals = values.groupBy(*node).agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "blocked", "judged")), F.count("*").alias("values"))
+        rare = F.col("n") < F.greatest(F.lit(RARE_PAGES), RARE_SHARE * F.col("all_n"))
+        values = values.join(totals, node).withColumn("rare", rare)
+        varying = values.groupBy(*node).agg((F.count_if("rare") >= MANY_VALUES).alias("varies"))
+        stands_out = _differs(*(F.col(c) for c in ("blocked", "judged", "all_blocked", "all_judged", "values")))
+        wild = F.col("varies") & F.col("rare") & ~stands_out
+        named = values.join(varying, node).select(*node, "segment", wild.alias("wild"), (~wild & (F.col("paths") == 1)).alias("alone"))
+        name = F.when(F.col("wild"), F.lit(WILDCARD)).otherwise(F.col("segment"))
+        names = F.when(F.col("alone"), F.concat("names", F.slice("segments", level + 1, F.size("segments")))).otherwise(
+            F.concat("names", F.array(name))
         )
-        kept = F.when(common | (F.col(f"s{level}") == ""), F.col(f"s{level}")).otherwise(F.lit(WILDCARD))
-        named = siblings.join(parents, node).select(*node, f"s{level}", kept.alias(f"t{level}"))
-        templates = stored(templates.join(named, [*node, f"s{level}"]), f"url_templates_{level}")
-    return templates
+        going = stored(going.join(named, [*node, "segment"]).select(*addresses.columns, names.alias("names")), "url_templates")
+        level += 1
+
+
+def _template(names: Column) -> Column:
+    return F.concat(F.lit("/"), F.array_join(F.transform(names, lambda name: F.concat(name, F.lit("/"))), ""))
+
+
+def blocked_shares(templates: DataFrame) -> DataFrame:
+    """(host, names, template, blocked_share) of each template of each host."""
+    own = stored(templates.groupBy("host", "names").agg(F.sum("blocked").alias("blocked"), F.sum("judged").alias("judged")), "url_counts")
+    total = own.agg(F.sum("blocked").alias("b"), F.sum("judged").alias("j")).first()
+    overall = float(total["b"] or 0) / max(total["j"] or 0, 1)
+    starts = F.transform(F.sequence(F.lit(0), F.size("names")), lambda i: _template(F.slice("names", F.lit(1), i)))
+    branches = own.select("*", F.posexplode(starts).alias("level", "branch"))
+    on_host = branches.groupBy("host", "branch").agg(F.sum("blocked").alias("own_blocked"), F.sum("judged").alias("own_judged"))
+    on_host = stored(on_host, "url_branches")
+    everywhere = on_host.groupBy("branch").agg(F.sum("own_blocked").alias("all_blocked"), F.sum("own_judged").alias("all_judged"))
+    known = on_host.join(everywhere, "branch")
+    counts = F.struct("level", "all_blocked", "all_judged", "own_blocked", "own_judged")
+
+    def smoothed(share: Column, step: Column) -> Column:
+        for name in ("all", "own"):
+            share = (step[f"{name}_blocked"] + PRIOR_COUNT * share) / (step[f"{name}_judged"] + PRIOR_COUNT)
+        return share
+
+    steps = branches.select("host", "names", "level", "branch").join(known, ["host", "branch"])
+    return steps.groupBy("host", "names").agg(F.sort_array(F.collect_list(counts)).alias("steps")).select(
+        "host", "names", _template(F.col("names")).alias("template"), F.aggregate("steps", F.lit(overall), smoothed).alias("blocked_share")
+    )
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], depth: int = DEPTH) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """pages (page_id, url) as (page_id, host, path, rule, verdict, template, blocked_share).
 
     Addresses that a rule decides are the labelled examples of the templates.
     """
     host, path = host_and_path(F.col("url"))
-    parts = F.split(F.substring("path", 2, 1 << 30), "/")
+    inner = F.regexp_replace(F.substring("path", 2, 1 << 30), r"/+\z", "")
     rows = (
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("decided", decided_by_rules(F.col("host"), F.col("path"), rules))
-        .withColumns({f"s{i}": F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(depth)})
+        .withColumn("segments", F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, "/")))
     )
     rows = stored(rows, "url_rows")
-    segments = [f"s{i}" for i in range(depth)]
-    addresses = rows.groupBy("host", *segments).agg(
+    addresses = rows.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count_if(F.col("decided.verdict") == "block").alias("blocked"), F.count("decided").alias("judged")
     )
-    templates = path_templates(addresses, depth)
-    template = [f"t{i}" for i in range(depth)]
-
-    def counts(keys: list[str], name: str) -> DataFrame:
-        return templates.groupBy(*keys).agg(F.sum("blocked").alias(f"{name}_blocked"), F.sum("judged").alias(f"{name}_judged"))
-
-    total = templates.agg(F.sum("blocked").alias("b"), F.sum("judged").alias("j")).first()
-    share = F.lit(float(total["b"] or 0) / max(total["j"] or 0, 1))
-    for name in ("everywhere", "own"):  # from the widest to the narrowest
-        share = (F.col(f"{name}_blocked") + PRIOR_COUNT * share) / (F.col(f"{name}_judged") + PRIOR_COUNT)
-    shares = (
-        counts(["host", *template], "own")
-        .join(counts(template, "everywhere"), template)
-        .select("host", *template, share.alias("blocked_share"), F.concat_ws("/", F.lit(""), *template).alias("template"))
-    )
-    by_address = templates.join(shares, ["host", *template]).select("host", *segments, "template", "blocked_share")
+    templates = path_templates(stored(addresses, "url_addresses"))
+    by_address = templates.join(blocked_shares(templates), ["host", "names"]).select("host", "segments", "template", "blocked_share")
     learned = F.when(F.col("blocked_share") > MAX_BLOCKED_SHARE, "block").otherwise("allow")
-    return rows.join(by_address, ["host", *segments]).select(
+    return rows.join(by_address, ["host", "segments"]).select(
         "page_id", "host", "path", "decided.rule", F.coalesce("decided.verdict", learned).alias("verdict"), "template", "blocked_share"
     )

@@ -41,3 +41,23 @@ def test_templates_learn_from_judged_neighbours(spark):
     got = {urls[r["page_id"]].split("/")[3]: r for r in judge_urls(df, rules).where("rule IS NULL").collect()}
     assert got["buy"]["verdict"] == "block" and got["help"]["verdict"] == "allow"
     assert got["buy"]["template"] == "/buy/*/"
+
+
+def test_unjudged_branches_follow_their_namesakes_on_other_hosts(spark):
+    rules = [("block", "com", "/de/"), ("allow", "com", "/en/")]
+    urls = [f"http://{host}/{lang}/{i}" for host in ("a.com", "b.net") for lang in ("de", "en") for i in range(50)] + ["http://c.net/de/7/"]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in judge_urls(df, rules).where("rule IS NULL").collect():
+        lang = urls[r["page_id"]].split("/")[3]
+        assert r["verdict"] == {"de": "block", "en": "allow"}[lang]
+        assert r["template"] == (f"/{lang}/*/" if r["host"] == "b.net" else "/de/7/")
+
+
+def test_small_and_deep_branches_keep_their_own_verdict(spark):
+    rules = [("block", "shop.net", "/a/b/c/d/bad/1"), ("allow", "shop.net", "/a/b/c/d/")]
+    urls = [f"http://shop.net/a/b/c/d/{i}/{j}" for i in range(300) for j in (1, 2)]
+    urls += [f"http://shop.net/a/b/c/d/bad/{i}" for i in [*range(10, 17), 2]]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r["page_id"]].split("/d/")[1]: r for r in judge_urls(df, rules).collect()}
+    assert got["bad/10"]["template"].startswith("/a/b/c/d/bad/") and got["7/1"]["template"] == "/a/b/c/d/*/1/"
+    assert got["bad/10"]["blocked_share"] > 0.3 > 0.01 > got["7/1"]["blocked_share"]
