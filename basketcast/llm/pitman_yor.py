@@ -1,6 +1,6 @@
 """Score texts with a hierarchical Pitman-Yor language model of words.
 
-Each of the most frequent words is a context of its own, and rarer words share one.
+Each word is a context of its own.
 A context is a restaurant: the words that follow it are customers, seated at tables
 by the Chinese restaurant process. Each table is a customer of the parent restaurant
 that all contexts share, whose own tables draw from all words evenly. Where people sit
@@ -11,7 +11,8 @@ Texts are kept as chunks of numbered words. Words are dealt to groups by their h
 chunk sends each group one packet with the distinct pairs of context and word it holds,
 so what moves between tasks is packed arrays of pairs, not words. A group adds up its
 packets as they come in, samples its words with all their contexts, and answers each
-packet with probabilities. Restaurant totals are those from before sampling, so groups
+packet. What a restaurant holds in total is added up in the group of its own word, which
+tells the other groups. Restaurant totals are those from before sampling, so groups
 need not wait for each other.
 
 Each text ends with an end mark, which counts as a word and as the context of the first
@@ -32,13 +33,10 @@ from pyspark.sql import functions as F
 from basketcast.llm.tables import stored
 
 DISCOUNT, STRENGTH = 0.6, 1.0
-CONTEXTS = 255
 CHUNK_CHARS = 24_000_000
-# Words that the chunks send to one group, about; a word counts once for each chunk that has it.
-GROUP_WORDS = 200_000
+# Tokens for each group, about; a group's distinct pairs are in memory at once.
+GROUP_TOKENS = 2_000_000
 STEPS, BURN_IN = 24, 8
-# A word can become a context only if it makes up this share of some chunk.
-FREQUENT = 1 / 4000
 # Stands for a null id while texts are in chunks.
 NO_ID = -(1 << 63)
 
@@ -125,7 +123,7 @@ def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "words": np.concatenate(codes),
             "hashes": hashes,
         }
-        return pd.DataFrame({name: [values.tobytes()] for name, values in parts.items()} | {"vocabulary": [len(numbers)]})
+        return pd.DataFrame({name: [values.tobytes()] for name, values in parts.items()} | {"tokens": [len(parts["words"])]})
 
     for batch in batches:
         for doc_id, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
@@ -142,29 +140,37 @@ def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield chunk()
 
 
-CHUNK = "doc_ids binary, held_out binary, lengths binary, words binary, hashes binary, vocabulary long"
+CHUNK = "doc_ids binary, held_out binary, lengths binary, words binary, hashes binary, tokens long"
 
 
 class Pairs:
     """The distinct pairs of context and word of a chunk, in order of group, word and context."""
 
-    def __init__(self, chunk: pd.Series, contexts: np.ndarray, groups: int):
+    def __init__(self, chunk: pd.Series, groups: int):
         words, hashes = np.frombuffer(chunk["words"], np.int32), np.frombuffer(chunk["hashes"], np.int64)
-        place = np.searchsorted(contexts, hashes).clip(max=len(contexts) - 1)
-        context_of = np.where(contexts[place] == hashes, place + 1, 0)
-        distinct, at = np.unique(context_of[np.concatenate([[0], words[:-1]])] << 32 | words, return_inverse=True)
-        word, context = hashes[distinct & 0xFFFFFFFF], (distinct >> 32).astype(np.uint8)
+        before = np.concatenate([[0], words[:-1]]).astype(np.int64)
+        distinct, at = np.unique(before << 32 | words, return_inverse=True)
+        word, context = hashes[distinct & 0xFFFFFFFF], hashes[distinct >> 32]
         order = np.lexsort((context, word, word % groups))
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
-        self.word, self.context, self.group = word[order], context[order], word[order] % groups
-        self.of_token = rank[at]
-
-    def packets(self, **columns: np.ndarray) -> pd.DataFrame:
-        """One row per group, with its part of each column as bytes."""
-        starts = np.flatnonzero(np.diff(self.group, prepend=-1))
-        parts = {name: [part.tobytes() for part in np.split(values, starts[1:])] for name, values in columns.items()}
-        return pd.DataFrame({"group": self.group[starts].astype(np.int32)} | parts)
+        self.of_token, self.context = rank[at], context[order]
+        # Numbers of the words in the chunk: of each pair's word and context, and of the words in order.
+        self.number, self.context_number = (distinct & 0xFFFFFFFF)[order], (distinct >> 32)[order]
+        self.starts = np.flatnonzero(np.diff(self.number, prepend=-1))
+        self.names = self.number[self.starts]
+        self.word = hashes[self.names]
+        self.sizes = np.diff(self.starts, append=len(order)).astype(np.int32)
+        self.groups = groups
+
+    def packets(self, **of_pairs: np.ndarray) -> pd.DataFrame:
+        """One row per group, with its words, the number of pairs of each, and its part of each column as bytes."""
+        group = self.word % self.groups
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        columns = {"words": (self.word, first), "pairs": (self.sizes, first)}
+        columns |= {name: (values, self.starts[first]) for name, values in ({"contexts": self.context} | of_pairs).items()}
+        parts = {name: [part.tobytes() for part in np.split(values, cuts[1:])] for name, (values, cuts) in columns.items()}
+        return pd.DataFrame({"group": group[first].astype(np.int32)} | parts)
 
 
 def _in_training(chunk: pd.Series) -> np.ndarray:
@@ -186,43 +192,60 @@ def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 
 def _group_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The counts of one group from all its packets. Memory holds distinct pairs, however many packets repeat them."""
-    total, parts, waiting, group = (np.empty(0, np.int64), np.empty(0, np.uint8), np.empty(0, np.int64)), [], 0, None
+    total, parts, waiting, group = (np.empty(0, np.int64),) * 3, [], 0, None
     for batch in batches:
         for row in batch.itertuples(index=False):
             group = row.group
-            parts.append((np.frombuffer(row.words, np.int64), np.frombuffer(row.contexts, np.uint8), np.frombuffer(row.counts, np.int32)))
-            waiting += len(parts[-1][0])
-            if waiting > max(GROUP_WORDS, len(total[0])):
+            word = np.repeat(np.frombuffer(row.words, np.int64), np.frombuffer(row.pairs, np.int32))
+            parts.append((word, np.frombuffer(row.contexts, np.int64), np.frombuffer(row.counts, np.int32)))
+            waiting += len(word)
+            if waiting > max(GROUP_TOKENS // 4, len(total[0])):
                 total, parts, waiting = _added_up([total, *parts]), [], 0
     if group is not None:
         word, context, count = _added_up([total, *parts])
         words, pairs = np.unique(word, return_counts=True)
         yield pd.DataFrame(
             {
-                "group": [group], "words": [words.tobytes()], "pairs": [pairs.astype(np.uint16).tobytes()],
+                "group": [group], "words": [words.tobytes()], "pairs": [pairs.astype(np.int32).tobytes()],
                 "contexts": [context.tobytes()], "counts": [count.astype(np.int64).tobytes()],
-                "vocabulary": [len(words)], "tables": [np.bincount(context, minlength=CONTEXTS + 1)],
+                "vocabulary": [len(words)], "tables": [len(word)], "customers": [int(count.sum())],
             }
         )
 
 
-def _frequent_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for _, chunk in batch.iterrows():
-            words = np.frombuffer(chunk["words"], np.int32)
-            train = _in_training(chunk)
-            n = np.bincount(words[train])
-            often = np.flatnonzero(n > FREQUENT * max(train.sum(), 1))
-            yield pd.DataFrame({"word": np.frombuffer(chunk["hashes"], np.int64)[often], "n": n[often]})
+def _by_restaurant(contexts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contexts in order of their own group, the place of each pair's context, and where groups start."""
+    names, place = np.unique(contexts, return_inverse=True)
+    order = np.argsort(names % groups, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    names = names[order]
+    return names, rank[place], np.flatnonzero(np.diff(names % groups, prepend=-1))
+
+
+def _table_packets(sender: int, contexts: np.ndarray, tables: np.ndarray | None, groups: int) -> pd.DataFrame:
+    """How many tables a group's words have in each restaurant (one a pair without `tables`), one packet per restaurants' group."""
+    names, place, starts = _by_restaurant(contexts, groups)
+    seats = np.bincount(place, weights=tables, minlength=len(names)).astype(np.float64)
+    return pd.DataFrame(
+        {
+            "group": (names[starts] % groups).astype(np.int32), "sender": np.full(len(starts), sender, np.int32),
+            "contexts": [x.tobytes() for x in np.split(names, starts[1:])][: len(starts)],
+            "seats": [x.tobytes() for x in np.split(seats, starts[1:])][: len(starts)],
+        }
+    )
 
 
-def _sums(df: DataFrame, column: str) -> np.ndarray:
-    """Sums of an array column by place; there is one place for each context."""
-    rows = df.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
-    sums = np.zeros(CONTEXTS + 1)
-    for row in rows:
-        sums[row["pos"]] = row["sum"]
-    return sums
+def _restaurant_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Answers each packet of a group with the tables that its restaurants have in all packets."""
+    rows = [row for batch in batches for row in batch.itertuples(index=False)]
+    if rows:
+        contexts = [np.frombuffer(row.contexts, np.int64) for row in rows]
+        _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+        total = np.bincount(place, weights=np.concatenate([np.frombuffer(row.seats) for row in rows]))[place]
+        ends = np.cumsum([len(c) for c in contexts])
+        for row, part in zip(rows, np.split(total, ends[:-1])):
+            yield pd.DataFrame({"group": [row.sender], "sender": [row.group], "seats": [part.tobytes()]})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -234,98 +257,139 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # Ids travel with their chunk, so a text is read once and never joined again.
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chunks = stored(rows.mapInPandas(_chunked, CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
-    frequent = chunks.select("held_out", "lengths", "words", "hashes").mapInPandas(_frequent_words, "word long, n long")
-    top = frequent.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-    contexts = np.array(sorted(r["word"] for r in top) or [0], np.int64)
-    groups = 1 + (chunks.agg(F.sum("vocabulary")).first()[0] or 0) // GROUP_WORDS
+    groups = 1 + (chunks.agg(F.sum("tokens")).first()[0] or 0) // GROUP_TOKENS
 
     def count_packets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, chunk in batch.iterrows():
-                pairs = Pairs(chunk, contexts, groups)
-                counts = np.bincount(pairs.of_token[_in_training(chunk)], minlength=len(pairs.word))
-                yield pairs.packets(words=pairs.word, contexts=pairs.context, counts=counts.astype(np.int32))
+                pairs = Pairs(chunk, groups)
+                counts = np.bincount(pairs.of_token[_in_training(chunk)], minlength=len(pairs.context))
+                yield pairs.packets(counts=counts.astype(np.int32))
 
+    packed = "group int, words binary, pairs binary, contexts binary"
     counts = stored(
-        chunks.mapInPandas(count_packets, "group int, words binary, contexts binary, counts binary")
+        chunks.mapInPandas(count_packets, f"{packed}, counts binary")
         .repartitionById(groups, "group")
-        .mapInPandas(
-            _group_counts,
-            "group int, words binary, pairs binary, contexts binary, counts binary, vocabulary long, tables array<long>",
-        ),
+        .mapInPandas(_group_counts, f"{packed}, counts binary, vocabulary long, tables long, customers long"),
         "word_pairs",
     )
-    tables, vocabulary = _sums(counts, "tables"), counts.agg(F.sum("vocabulary")).first()[0] or 0
+    sums = counts.agg(*(F.sum(c) for c in ("vocabulary", "tables", "customers"))).first()
+    vocabulary, tables, n = (x or 0 for x in sums)
 
-    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                context, count = np.frombuffer(row.contexts, np.uint8), np.frombuffer(row.counts, np.int64)
-                word = np.repeat(np.arange(row.vocabulary), np.frombuffer(row.pairs, np.uint16))
-                open_weight = STRENGTH + DISCOUNT * tables[context]
-                seats, customers, own = sample_tables(word, count, open_weight, tables.sum(), vocabulary, row.group)
-                known = np.bincount(word, weights=count, minlength=row.vocabulary).astype(np.int64)
-                yield pd.DataFrame(
-                    {
-                        "group": [row.group], "words": [row.words], "pairs": [row.pairs], "contexts": [row.contexts],
-                        "excess": [(count - DISCOUNT * seats).astype(np.float32).tobytes()],
-                        "shared": [(customers - DISCOUNT * own).astype(np.float32).tobytes()],
-                        "known": [known.tobytes()], "own": [own.sum()],
-                        "customers": [np.bincount(context, weights=count, minlength=CONTEXTS + 1)],
-                        "seats": [np.bincount(context, weights=seats, minlength=CONTEXTS + 1)],
-                    }
-                )
-
-    packed = "group int, words binary, pairs binary, contexts binary, excess binary, shared binary, known binary"
-    model = stored(counts.mapInPandas(sampled, f"{packed}, own double, customers array<double>, seats array<double>"), "word_model")
-    customers, seats, own = _sums(model, "customers"), _sums(model, "seats"), model.agg(F.sum("own")).first()[0] or 0.0
-    n = int(customers.sum())
+                yield _table_packets(row.group, np.frombuffer(row.contexts, np.int64), None, groups)
+
+    table_packets = "group int, sender int, contexts binary, seats binary"
+    totals = (
+        counts.select("group", "contexts").mapInPandas(first_tables, table_packets)
+        .repartitionById(groups, "group")
+        .mapInPandas(_restaurant_totals, "group int, sender int, seats binary")
+    )
+
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Samples a group, whose counts come first, then the totals of its restaurants in order."""
+        row, seats_of = None, []
+        for batch in batches:
+            for part in batch.itertuples(index=False):
+                if part.sender < 0:
+                    row = part
+                else:
+                    seats_of.append(np.frombuffer(part.seats))
+        if row is None:
+            return
+        context, count = np.frombuffer(row.contexts, np.int64), np.frombuffer(row.counts, np.int64)
+        pairs = np.frombuffer(row.pairs, np.int32)
+        word = np.repeat(np.arange(len(pairs)), pairs)
+        open_weight = STRENGTH + DISCOUNT * np.concatenate([*seats_of, np.empty(0)])[_by_restaurant(context, groups)[1]]
+        seats, customers, own = sample_tables(word, count, open_weight, tables, vocabulary, row.group)
+        known = np.bincount(word, weights=count, minlength=len(pairs)).astype(np.int64)
+        yield pd.DataFrame(
+            {
+                "group": [row.group], "words": [row.words], "pairs": [row.pairs], "contexts": [row.contexts],
+                "excess": [(count - DISCOUNT * seats).astype(np.float32).tobytes()],
+                "tables": [seats.astype(np.float32).tobytes()],
+                "shared": [(customers - DISCOUNT * own).astype(np.float32).tobytes()],
+                "known": [known.tobytes()], "own": [float(own.sum())], "seats": [float(seats.sum())],
+            }
+        )
+
+    model = stored(
+        counts.select("group", F.lit(-1).alias("sender"), "words", "pairs", "contexts", "counts")
+        .unionByName(totals, allowMissingColumns=True)
+        .repartitionById(groups, "group")
+        .sortWithinPartitions("sender")
+        .mapInPandas(sampled, f"{packed}, excess binary, tables binary, shared binary, known binary, own double, seats double"),
+        "word_model",
+    )
+    own, seated = (x or 0.0 for x in model.agg(F.sum("own"), F.sum("seats")).first())
     fresh = (STRENGTH + DISCOUNT * own) / (vocabulary + 1)
 
+    def last_tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                yield _table_packets(row.group, np.frombuffer(row.contexts, np.int64), np.frombuffer(row.tables, np.float32), groups)
+
     def question_packets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, chunk in batch.iterrows():
-                pairs = Pairs(chunk, contexts, groups)
-                yield pairs.packets(words=pairs.word, contexts=pairs.context).assign(chunk=chunk["chunk"])
+                yield Pairs(chunk, groups).packets().assign(chunk=chunk["chunk"])
 
     def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Answers packets of a group, whose model comes first."""
-        last = np.iinfo(np.int64).max  # ends each list, so that a search always has a place
+        """Answers packets of a group, whose model comes first, then the tables in the restaurants of its words."""
+        last = np.iinfo(np.int64).max  # ends the list, so that a search always has a place
         for batch in batches:
             answers = []
             for row in batch.itertuples(index=False):
-                word, context = np.frombuffer(row.words, np.int64), np.frombuffer(row.contexts, np.uint8)
-                if row.chunk < 0:
-                    sizes = np.frombuffer(row.pairs, np.uint16)
-                    names, pair = np.append(word, last), np.append(np.repeat(np.arange(len(word)), sizes) << 8 | context, last)
-                    excess, shared = (np.append(np.frombuffer(x, np.float32), 0.0) for x in (row.excess, row.shared))
-                    known = np.append(np.frombuffer(row.known, np.int64), 0)
+                context = np.frombuffer(row.contexts, np.int64)
+                if row.chunk == -2:
+                    names, sizes = np.append(np.frombuffer(row.words, np.int64), last), np.frombuffer(row.pairs, np.int32)
+                    excess, shared = np.frombuffer(row.excess, np.float32), np.append(np.frombuffer(row.shared, np.float32), 0.0)
+                    known, tables_of = np.append(np.frombuffer(row.known, np.int64), 0), np.zeros(len(names))
+                    contexts = np.unique(context)
+                    pair = np.append(np.repeat(np.arange(len(sizes)), sizes) << 32 | np.searchsorted(contexts, context), last)
+                    contexts, excess = np.append(contexts, last), np.append(excess, 0.0)
                     continue
+                if row.chunk == -1:
+                    tables_of[np.searchsorted(names, context)] += np.frombuffer(row.seats)
+                    continue
+                word = np.frombuffer(row.words, np.int64)
                 place = np.searchsorted(names, word)
                 place[names[place] != word] = len(names) - 1
-                at = np.searchsorted(pair, place << 8 | context)
-                here = np.where(pair[at] == place << 8 | context, excess[at], 0.0)
-                parent = (shared[place] + fresh) / (STRENGTH + seats.sum())
-                chance = (here + (STRENGTH + DISCOUNT * seats[context]) * parent) / (STRENGTH + customers[context])
-                answers.append((row.chunk, row.group, np.log10(chance).astype(np.float32).tobytes(), known[place].tobytes()))
-            yield pd.DataFrame(answers, columns=["chunk", "group", "chances", "known"])
-
-    questions = chunks.mapInPandas(question_packets, "group int, words binary, contexts binary, chunk long")
-    first = model.select(*(c.split()[0] for c in packed.split(", "))).withColumn("chunk", F.lit(-1).cast("long"))
+                near = np.searchsorted(contexts, context)
+                asked = np.repeat(place, np.frombuffer(row.pairs, np.int32)) << 32 | near
+                at = np.searchsorted(pair, asked)
+                here = np.where((pair[at] == asked) & (contexts[near] == context), excess[at], 0.0)
+                parent = (shared[place] + fresh) / (STRENGTH + seated)
+                answers.append((row.chunk, row.group, here.astype(np.float32).tobytes(), parent.tobytes(), known[place].tobytes(), tables_of[place].tobytes()))
+            yield pd.DataFrame(answers, columns=["chunk", "group", "here", "parent", "known", "tables"])
+
+    questions = chunks.mapInPandas(question_packets, f"{packed}, chunk long")
+    first = model.drop("own", "seats", "tables").withColumn("chunk", F.lit(-2).cast("long"))
+    second = model.select("group", "contexts", "tables").mapInPandas(last_tables, table_packets).drop("sender")
     answers = (
-        first.unionByName(questions, allowMissingColumns=True)
+        first.unionByName(second.withColumn("chunk", F.lit(-1).cast("long")), allowMissingColumns=True)
+        .unionByName(questions, allowMissingColumns=True)
         .repartitionById(groups, "group")
         .sortWithinPartitions("chunk")
-        .mapInPandas(answered, "chunk long, group int, chances binary, known binary")
+        .mapInPandas(answered, "chunk long, group int, here binary, parent binary, known binary, tables binary")
     )
 
     def scored(chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         answer, row = answer.sort_values("group"), chunk.iloc[0]
-        at = Pairs(row, contexts, groups).of_token
-        lengths = np.frombuffer(row["lengths"], np.int64)
+        pairs = Pairs(row, groups)
+
+        def of_words(column: str, kind: type) -> np.ndarray:
+            values = np.empty(len(pairs.names), kind)
+            values[pairs.names] = np.frombuffer(b"".join(answer[column]), kind)
+            return values
+
+        known, parent, tables_of = of_words("known", np.int64), of_words("parent", np.float64), of_words("tables", np.float64)
+        here, context = np.frombuffer(b"".join(answer["here"]), np.float32), pairs.context_number
+        chances = np.log10((here + (STRENGTH + DISCOUNT * tables_of[context]) * parent[pairs.number]) / (STRENGTH + known[context]))
+        lengths, known = np.frombuffer(row["lengths"], np.int64), known[np.frombuffer(row["words"], np.int32)]
         starts = np.cumsum(lengths) - lengths
-        known = np.frombuffer(b"".join(answer["known"]), np.int64)[at]
-        chances = np.frombuffer(b"".join(answer["chances"]), np.float32).astype(np.float64)
         return pd.DataFrame(
             {
                 "doc_id": np.frombuffer(row["doc_ids"], np.int64),
@@ -334,7 +398,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64),
                 "train_tokens": n,
                 "base_score": np.add.reduceat(np.log10((known + 1) / (n + vocabulary + 1)), starts),
-                "score": np.add.reduceat(chances[at], starts),
+                "score": np.add.reduceat(chances[pairs.of_token], starts),
             }
         )
 

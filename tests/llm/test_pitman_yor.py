@@ -48,6 +48,23 @@ def test_word_order_makes_held_out_texts_likelier(spark):
     assert row[0] / row[2] > row[1] / row[2] + 1  # four successors instead of two hundred words
 
 
+def test_rarer_words_are_contexts_too(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "GROUP_TOKENS", 20_000)  # several groups
+    rng = random.Random(5)
+    after = rng.sample(range(1000), 1000)
+
+    def walk():
+        w, out = rng.randrange(1000), []
+        for _ in range(150):
+            out.append(f"w{w}")
+            w = after[w]
+        return " ".join(out)
+
+    df = spark.createDataFrame([(i, walk()) for i in range(400)], "doc_id long, text string")
+    row = pitman_yor.score_texts(df, F.col("doc_id") % 5 == 0).where("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert row[0] / row[1] > -0.3  # every word has one successor
+
+
 def test_probabilities_of_a_context_sum_to_one():
     rng = np.random.default_rng(2)
     word = np.repeat(np.arange(40), 3)
