@@ -10,8 +10,8 @@ these links from the start of each file reaches the true records only; the links
 followed for all files at once by pointer jumping, doubling the reach each round.
 
 Null payloads are empty, null addresses are left out of the record. Equal page ids
-give records of their own, of which the reader reports each. Damaged archives
-are read up to the first broken link.
+give records of their own, of which the reader reports each; pages without an id come
+back without one. Damaged archives are read up to the first broken link.
 """
 
 from __future__ import annotations
@@ -106,6 +106,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
             "file", "split", "i", F.octet_length(value).cast("long").alias("bytes"), record_bytes.alias("record_bytes"),
             of("WARC-Type").alias("record_type"), page_of("WARC-Record-ID").alias("page_id"),
             page_of("WARC-Refers-To").alias("refers_to"), size.alias("payload_bytes"), digest.alias("payload_digest"),
+            F.nullif(F.regexp_extract(of("WARC-Payload-Digest"), r"^sha1:(\S+)", 1), F.lit("")).alias("stated_digest"),
         ),
         "archive_candidates",
     )
@@ -164,6 +165,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of each page record in the archives.
 
     Size and digest are those of the payload as read; a revisit has those of the record it refers to.
+    If that record is not in the archives, a revisit has no size, and the digest that its header states.
     """
     chain = _reachable(_candidates(spark, path))
     following = F.lead("n").over(Window.partitionBy("file").orderBy("n"))
@@ -180,8 +182,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             }
         )
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    records = records.where(F.col("page_id").isNotNull())
     responses = records.where("record_type = 'response'").select(*columns)
     held = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(held, "refers_to")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", "stated_digest")
+    revisits = revisits.join(held, "refers_to", "left").withColumn("payload_digest", F.coalesce("payload_digest", "stated_digest"))
     return responses.unionByName(revisits.select(*columns))

@@ -37,3 +37,18 @@ def test_archives_give_every_page_back_and_nothing_else(spark):
 def test_no_pages(spark):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(spark, write_archives(df)).count() == 0
+
+
+def test_pages_without_an_id_come_back(spark):
+    df = spark.createDataFrame([(None, "u", "no id"), (None, "u", LONG), (1, "u", LONG)], "page_id long, url string, html string")
+    got = read_archives(spark, write_archives(df)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"]) for r in got) == [
+        (0, 5, "response"), (0, len(LONG), "response"), (1, len(LONG), "response"),
+    ]
+
+
+def test_a_revisit_without_its_response_stays(spark, tmp_path):
+    # A made-up archive whose only record refers to a page that is not there.
+    head = "WARC-Type: revisit\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:abc\r\nWARC-Refers-To: <urn:page:2>"
+    (tmp_path / "one.warc").write_bytes(f"{MAGIC}{head}\r\nContent-Length: 4\r\n\r\nHTTP\r\n\r\n".encode())
+    assert [tuple(r) for r in read_archives(spark, str(tmp_path)).collect()] == [(1, None, "abc", "revisit", 2)]
