@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontamination, mixing, pitman_yor, quality_rules, secrets, sharding, simhash, url_templates, warc
+from basketcast.llm import (
+    decontamination, mixing, pitman_yor, quality_rules, secrets, sharding, simhash, token_files, url_templates, warc,
+)
 from basketcast.llm.tables import word_count
-from basketcast.session import table_path
+from basketcast.session import run_dir, table_path
 
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 2
 SHARDS = 16
+# A tokenizer that drops white space, and the id that ends a document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -94,3 +101,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of every page's address, by rule or learned path template."""
     return url_templates.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the token files.
+
+    tokenizer_dir defaults to the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = run_dir(spark, "token_files")
+    token_files.write_tokens(_read(spark, data_dir, "documents"), path, tokenizer, END_ID, words_apart=True)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
