@@ -47,7 +47,8 @@ FOOTER = ">32sqqq"  # dictionary hash, documents, ids, file number
 
 # Text bytes that go into one file on average.
 FILE_TEXT_BYTES = 64 << 20
-# Text bytes tokenized at a time, and id bytes returned at a time.
+# Characters tokenized at a time (the tokenizer needs about 100 bytes for each), and id bytes returned at a time.
+CHUNK_CHARACTERS = 2 << 20
 CHUNK_BYTES = 8 << 20
 # The dictionary is trained on the first ids of this many documents.
 SAMPLE_DOCUMENTS = 1000
@@ -129,10 +130,10 @@ def _encoder(tokenizer_json: str, words_apart: bool) -> TextEncoder:
 
 
 def _serialized(pdf: pd.DataFrame, encoder: TextEncoder, end_id: int) -> Iterator[tuple[int | None, bytes]]:
-    """(id, serialized ids) of each document, tokenizing a few megabytes of text at a time."""
+    """(id, serialized ids) of each document, tokenizing a bounded part of the texts at a time."""
     end = struct.pack("<I", end_id)
     sizes = pdf["text"].str.len().to_numpy()
-    chunk = (np.cumsum(sizes) // CHUNK_BYTES).astype(np.int64)
+    chunk = (np.cumsum(sizes) // CHUNK_CHARACTERS).astype(np.int64)
     for _, part in pdf.groupby(chunk, sort=True):
         ids, ends = encoder.encode(part["text"].tolist())
         begin = 0
