@@ -46,16 +46,16 @@ INDEX_MAGIC = b"Q*M\x18"
 FOOTER = ">32sqqq"  # dictionary hash, documents, ids, file number
 
 # Text bytes that go into one file on average.
-FILE_TEXT_BYTES = 64 << 20
+FILE_TEXT_BYTES = 32 << 20
 # Characters tokenized at a time (the tokenizer needs about 100 bytes for each), and id bytes returned at a time.
 CHUNK_CHARACTERS = 2 << 20
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # The dictionary is trained on the first ids of this many documents.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 8 << 10
 DICTIONARY_BYTES = 64 << 10
-# Words whose ids a Python worker remembers, about 150 MB.
-REMEMBERED_WORDS = 750_000
+# Words whose ids a Python worker remembers, about 100 MB.
+REMEMBERED_WORDS = 500_000
 
 WORD_MARK = "\x01"
 
