@@ -140,6 +140,7 @@ def _serialized(pdf: pd.DataFrame, encoder: TextEncoder, end_id: int) -> Iterato
         for key, has_id, stop in zip(part["doc_id"], part["has_id"], ends):
             yield (int(key) if has_id else None), ids[begin:stop].tobytes() + end
             begin = stop
+        pa.default_memory_pool().release_unused()
 
 
 def _documents(docs: DataFrame) -> DataFrame:
