@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from basketcast.llm.tables import stored
 
 # Kind, pattern, group with the secret value, least length of that value. Order breaks ties of position.
+# The last pattern is tried at the start of a run only, or a long word would be read again from each of its letters.
 KINDS = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("opaque", r"(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
+    ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
 )
 MAX_OWNERS = 2
 

@@ -1,4 +1,5 @@
 import re
+from time import monotonic
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,11 @@ def test_widely_copied_values_do_not_look_live(spark):
     assert [(s["kind"], s["owners"], s["live"]) for s in got[0]] == [("access", 6, False)]
     assert [(s["owners"], s["repositories"], s["live"]) for s in got[7]] == [(1, 2, True)]
     assert find_secrets(docs.limit(0), F.col("source"), F.col("doc_id")).count() == 0
+
+
+def test_a_word_of_a_million_letters_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "z" * 1_000_000 + " " + "b1" * 12)], "doc_id long, text string")
+    begun = monotonic()
+    found = find_secrets(docs, owner=F.lit("o"), repository=F.lit("r")).first()["secrets"]
+    assert [(s["kind"], s["start"]) for s in found] == [("opaque", 1_000_001)]
+    assert monotonic() - begun < 60
