@@ -16,6 +16,8 @@ back without one. Damaged archives are read up to the first broken link.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +35,13 @@ def _record(fields: list[Column], block: Column) -> Column:
     return F.concat(F.lit(MAGIC), head, F.lit(END), block)
 
 
-def write_archives(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> str:
+def write_archives(
+    pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured: datetime | None = None
+) -> str:
     """Archives of pages (page_id, url, html) in a new folder, whose path is returned.
 
     Of pages with equal payloads of at least min_revisit_bytes bytes, the one with the
-    largest id keeps its payload.
+    largest id keeps its payload. Records are dated `captured`, by default the time of writing.
     """
     html = F.coalesce("html", F.lit(""))
     page = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
@@ -58,7 +62,9 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES)
         return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
     address = field("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20"))
-    shared = [field("WARC-Record-ID", page_uri(F.col("page_id"))), address, field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))]
+    date = F.lit(f"WARC-Date: {(captured or datetime.now(timezone.utc)).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
+    digest = field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
+    shared = [field("WARC-Record-ID", page_uri(F.col("page_id"))), date, address, digest]
     refers = field("WARC-Refers-To", page_uri(F.col("holder")))
     profile = F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     record = F.when(revisit, _record([F.lit("WARC-Type: revisit"), *shared, refers, profile], F.lit(HTTP_HEAD))).otherwise(
@@ -183,7 +189,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         )
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     responses = records.where("record_type = 'response'").select(*columns)
-    held = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", "stated_digest")
-    revisits = revisits.join(held, "refers_to", "left").withColumn("payload_digest", F.coalesce("payload_digest", "stated_digest"))
+    # Pages that share an id can hold different payloads, or the same one twice.
+    held = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = records.where("record_type = 'revisit'").select(
+        "page_id", "record_type", "refers_to", F.col("stated_digest").alias("payload_digest")
+    ).join(held, ["refers_to", "payload_digest"], "left")
     return responses.unionByName(revisits.select(*columns))

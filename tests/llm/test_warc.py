@@ -1,4 +1,5 @@
 import hashlib
+from datetime import datetime, timezone
 
 from basketcast.llm.warc import MAGIC, read_archives, write_archives
 
@@ -52,3 +53,18 @@ def test_a_revisit_without_its_response_stays(spark, tmp_path):
     head = "WARC-Type: revisit\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:abc\r\nWARC-Refers-To: <urn:page:2>"
     (tmp_path / "one.warc").write_bytes(f"{MAGIC}{head}\r\nContent-Length: 4\r\n\r\nHTTP\r\n\r\n".encode())
     assert [tuple(r) for r in read_archives(spark, str(tmp_path)).collect()] == [(1, None, "abc", "revisit", 2)]
+
+
+def test_pages_that_share_an_id_come_back_once_each(spark):
+    rows = [(1, "u", LONG), (2, "u", LONG), (2, "u", LONG), (2, "u", "another page"), (3, "u", None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in read_archives(spark, write_archives(df)).collect())
+    assert got == [
+        (1, len(LONG), "revisit"), (2, 12, "response"), (2, len(LONG), "response"), (2, len(LONG), "response"), (3, 0, "response"),
+    ]
+
+
+def test_records_are_dated(spark):
+    df = spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")
+    path = write_archives(df, captured=datetime(2026, 3, 2, 9, tzinfo=timezone.utc))
+    assert "WARC-Date: 2026-03-02T09:00:00Z\r\n" in spark.read.option("lineSep", MAGIC).text(path).collect()[-1]["value"]
