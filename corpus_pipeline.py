@@ -7,7 +7,7 @@ most. All stages but the last return the columns of the documents they were give
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm import decontamination, mixing, quality_rules, sharding, simhash
@@ -17,10 +17,16 @@ from basketcast.operators.joins import bounded_broadcast
 from basketcast.session import table_path
 
 
+def _whole_row() -> Column:
+    """All columns in one, so that no column of a stage can clash with them."""
+    return F.struct("*").alias("row")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     rules = quality_rules.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return quality_rules.judge(docs, rules).where("quality_check.kept").select(docs.columns)
+    rows = docs.select(_whole_row(), "text")
+    return quality_rules.judge(rows, rules).where("quality_check.kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     copies = mixing.mix(sized, mixing.ranked_weights(docs)).where("copies > 0")
     taken = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
+    rows = docs.select(_whole_row(), "doc_id", "source")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(bounded_broadcast(stored(taken, "taken_documents")), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = rows.join(bounded_broadcast(stored(taken, "taken_documents")), same)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
