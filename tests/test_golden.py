@@ -28,6 +28,8 @@ from basketcast.operators.labels import distinct_labels, label_candidates, purch
 from basketcast.operators.ranking import evaluate_top_k, top_k
 from basketcast.operators.registry import ITEM_FEATURES, USER_CATEGORY_FEATURES, USER_FEATURES, USER_ITEM_FEATURES
 from basketcast.operators.rollup import daily_rollup, with_targets
+from basketcast.plans.candidates import labelled_vectors, merged_candidates
+from basketcast.plans.common import ShopData
 from basketcast.sources.lines import parse_lines, quarantine_lines
 
 T = date(2014, 12, 19)
@@ -174,3 +176,31 @@ def test_candidates_labels_and_evaluation(spark, golden):
         assert m.precision == pytest.approx(precision)
         assert m.recall == 1.0
         assert m.f1 == pytest.approx(f1)
+
+
+@pytest.fixture(scope="module")
+def shop(spark, golden):
+    g = golden
+    return ShopData(spark, "", g["events"], None, g["items"], g["categories"], g["daily"], item_count=2)
+
+
+def test_merged_row_with_all_features(shop):
+    rows = {(r["user_id"], r["item_id"]): list(r)[4:] for r in merged_candidates(shop, T).collect()}
+    assert set(rows) == {(1, 11), (2, 12)}
+    # User and item, user and category, item, user. Without a look into the future, item 11 has one user.
+    item = "2 0 0 0 0 1 0 0 1 0 1 1 4 1 1 1 4 1 1 1 0.3333 1.0 1.0 0.25 1.0 1.0 1 1 0 1 1 1 1 0 0 0 8.0"
+    parts = [UI_LEGACY[(1, 11, 101)], UC_LEGACY[(1, 101)], item, U_LEGACY[(1,)]]
+    want = [float(x) for x in " ".join(parts).split()]
+    assert len(want) == 124 and [float(x) for x in rows[(1, 11)]] == want
+
+
+def test_training_rows_of_two_days(shop):
+    """The same pairs on two days, each with what was known before that day and its own label."""
+    days = [date(2014, 12, 18), T]
+    found = {(r["target_date"].day, r["user_id"], r["item_id"]): (r["label"], r["features"]) for r in labelled_vectors(shop, days).collect()}
+    assert found == {
+        (18, 1, 11): (0, [100, 0, 0, 1, 5, 2, 1, 3, 3, 1, 100, 1, 0, 0, 1, 1]),
+        (18, 2, 12): (0, [100, 0, 0, 0, 1, 1, 3, 2, 2, 0, 100, 0, 1, 0, 0, 0]),
+        (19, 1, 11): (1, [100, 2, 0, 2, 7, 3, 1, 3, 5, 1, 1, 3, 2, 0, 1, 1]),
+        (19, 2, 12): (0, [100, 0, 0, 0, 1, 0, 4, 2, 2, 0, 100, 0, 0, 0, 0, 0]),
+    }
