@@ -24,14 +24,23 @@ TRAINED_ROLE = "assistant"
 SPEAKERS = {"human": "user", "gpt": "assistant", "system": "system"}
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field names of a variant, types of values left out."""
-    schema = F.schema_of_variant(record)
-    return F.regexp_replace(F.regexp_replace(schema, r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9, ]*\))?", ""), "ARRAY<VOID>", "ARRAY<>")
+# All fields that a layout may have. Texts of any length are read.
+RECORD = """
+    messages array<struct<role: string, content: string>>, conversations array<struct<from: string, value: string>>,
+    prompt string, response string, instruction string, input string, output string, _corrupt_record string
+"""
+JSON_OPTIONS = {"maxStringLen": str((1 << 31) - 1)}
+# A text as the value of a field. Possessive, so that long texts need no stack.
+TEXT_VALUE = r'(:\s*+)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def _text(record: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(record, path, "string"), F.lit(""))
+def field_paths(record: Column) -> Column:
+    """The nested field names of a JSON text, types of values left out; null if it is not JSON.
+
+    Texts are emptied first, as names are all that counts here and long texts don't fit a variant.
+    """
+    schema = F.schema_of_variant(F.try_parse_json(F.regexp_replace(record, TEXT_VALUE, '$1""')))
+    return F.regexp_replace(F.regexp_replace(schema, r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9, ]*\))?", ""), "ARRAY<VOID>", "ARRAY<>")
 
 
 def _turn(role: Column | str, text: Column) -> Column:
@@ -40,25 +49,21 @@ def _turn(role: Column | str, text: Column) -> Column:
 
 
 def _messages(record: Column) -> Column:
-    items = F.try_variant_get(record, "$.messages", "array<struct<role: string, content: string>>")
-    return F.transform(items, lambda m: _turn(m["role"], m["content"]))
+    return F.transform(record["messages"], lambda m: _turn(m["role"], m["content"]))
 
 
 def _conversations(record: Column) -> Column:
-    items = F.try_variant_get(record, "$.conversations", "array<struct<from: string, value: string>>")
     names = F.create_map(*(F.lit(x) for pair in SPEAKERS.items() for x in pair))
-    return F.transform(items, lambda m: _turn(F.coalesce(F.try_element_at(names, m["from"]), m["from"]), m["value"]))
+    return F.transform(record["conversations"], lambda m: _turn(F.coalesce(F.try_element_at(names, m["from"]), m["from"]), m["value"]))
 
 
 def _prompt(record: Column) -> Column:
-    return F.array(_turn("user", _text(record, "$.prompt")), _turn("assistant", _text(record, "$.response")))
+    return F.array(_turn("user", record["prompt"]), _turn("assistant", record["response"]))
 
 
 def _instruction(record: Column) -> Column:
     return F.array(
-        _turn("system", _text(record, "$.instruction")),
-        _turn("user", _text(record, "$.input")),
-        _turn("assistant", _text(record, "$.output")),
+        _turn("system", record["instruction"]), _turn("user", record["input"]), _turn("assistant", record["output"])
     )
 
 
@@ -82,11 +87,11 @@ def unescaped(text: Column) -> Column:
 
 def format_chats(records: DataFrame, column: str = "record") -> DataFrame:
     """records with `layout`, `formatted` and `segments` (text, train) in place of the JSON column."""
-    parsed = records.withColumn("_record", F.try_parse_json(F.col(column)))
-    prints = parsed.withColumn("_fingerprint", F.xxhash64(field_paths(F.col("_record"))))
+    parsed = records.withColumn("_record", F.from_json(column, RECORD, JSON_OPTIONS))
+    prints = parsed.withColumn("_fingerprint", F.xxhash64(field_paths(F.col(column))))
     layout, turns = F.lit(None).cast("string"), F.array().cast("array<struct<role: string, text: string>>")
     for name, shapes, mapping in LAYOUTS:
-        known = F.col("_fingerprint").isin([F.xxhash64(F.lit(shape)) for shape in shapes])
+        known = F.col("_fingerprint").isin([F.xxhash64(F.lit(shape)) for shape in shapes]) & F.col("_record._corrupt_record").isNull()
         layout = F.when(known, F.lit(name)).otherwise(layout)
         turns = F.when(known, F.coalesce(mapping(F.col("_record")), F.array())).otherwise(turns)
     segments = F.flatten(

@@ -1,5 +1,8 @@
+import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from basketcast.llm.chat import END, MESSAGE, START, chat_digests, format_chats, read_turns, trained_text
 
 # Made-up chat turns; some look like control strings.
@@ -36,3 +39,22 @@ def test_odd_records(spark):
     got = {r["conv_id"]: (r["layout"], r["n_turns"]) for r in chat_digests(df).collect()}
     assert got == {0: (None, 0), 1: (None, 0), 2: (None, 0), 3: (None, 0), 4: ("prompt", 2), 5: ("messages", 0), 6: (None, 0),
                    7: ("instruction", 3), 8: ("messages", 1)}
+
+
+def test_texts_of_any_length(spark):
+    n = 25_000_000
+    text = F.repeat(F.lit("ab"), n // 2)  # made up, longer than JSON readers take by default
+    record = F.to_json(F.struct(text.alias("prompt"), F.lit("yes: \"ok\"").alias("response")))
+    got = chat_digests(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))).first()
+    lines = hashlib.sha256(b"user\n" + b"ab" * (n // 2) + b"\nassistant\nyes: \"ok\"\n").hexdigest()
+    assert (got["layout"], got["n_turns"], got["turns_sha256"]) == ("prompt", 2, lines)
+
+
+def test_digests_match_a_plain_version(spark):
+    chats = [[("user", t), ("assistant", u)] for t in TRICKY for u in TRICKY]
+    rows = [(i, json.dumps({"messages": [{"role": r, "content": t} for r, t in chat]})) for i, chat in enumerate(chats)]
+    for row in chat_digests(spark.createDataFrame(rows, "conv_id long, record string")).collect():
+        chat = chats[row["conv_id"]]
+        learned = "".join(t for r, t in chat if r == "assistant")
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in chat).encode()).hexdigest()
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
