@@ -84,6 +84,38 @@ def test_probabilities_of_a_context_sum_to_one():
         assert total == pytest.approx(1)
 
 
+def seatings(n):
+    """All ways to seat customers 1 to n, as lists of table sizes."""
+    if n == 0:
+        return [[]]
+    smaller = seatings(n - 1)
+    return [s[:i] + [s[i] + 1] + s[i + 1 :] for s in smaller for i in range(len(s))] + [[*s, 1] for s in smaller]
+
+
+@pytest.mark.parametrize("others, chance", [(1.0, 0.3), (40.0, 0.01), (500.0, 0.2)])
+def test_tables_follow_their_exact_distribution(others, chance):
+    d, n, weights = pitman_yor.DISCOUNT, 7, np.zeros(8)
+    for sizes in seatings(n):
+        opened = math.prod((others + d * k) * chance for k in range(len(sizes)))
+        weights[len(sizes)] += opened * math.prod(math.gamma(s - d) for s in sizes) / math.gamma(1 - d) ** len(sizes)
+    drawn = pitman_yor.draw_tables(np.full(200_000, n), np.full(200_000, others), np.full(200_000, chance), np.random.default_rng(3))
+    assert np.allclose(np.bincount(drawn, minlength=8) / 200_000, weights / weights.sum(), atol=0.006)
+
+
+@pytest.mark.parametrize("others, chance", [(1.0, 0.3), (300.0, 0.01), (200.0, 0.2)])
+def test_tables_of_frequent_words_match_moving_one_customer_at_a_time(others, chance):
+    d, n, rng, sizes, seen = pitman_yor.DISCOUNT, 300, random.Random(7), [300], []
+    for step in range(150_000):
+        sizes[rng.choices(range(len(sizes)), sizes)[0]] -= 1
+        sizes = [s for s in sizes if s]
+        at = rng.choices(range(len(sizes) + 1), [*(s - d for s in sizes), (others + d * len(sizes)) * chance])[0]
+        sizes = [*sizes, 1] if at == len(sizes) else [s + (i == at) for i, s in enumerate(sizes)]
+        if step > 10_000:
+            seen.append(len(sizes))
+    drawn = pitman_yor.draw_tables(np.full(20_000, n), np.full(20_000, others), np.full(20_000, chance), np.random.default_rng(3))
+    assert drawn.mean() == pytest.approx(np.mean(seen), rel=0.1)
+
+
 def test_no_texts(spark, docs):
     assert pitman_yor.score_texts(docs.limit(0), F.lit(False)).count() == 0
     assert pitman_yor.score_texts(docs, F.lit(True)).where("score > 0").count() == 0
