@@ -20,8 +20,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups in which rows are numbered; their counts fit one small broadcast table.
+# Rows are numbered in groups: this many at least, and more where a group would hold over GROUP_ROWS rows.
+# A group is sorted by one task. Its count is a row of a broadcast table, 16 bytes for GROUP_ROWS rows.
 NUMBERING_GROUPS = 4096
+GROUP_ROWS = 50_000
 ROUNDS = 6
 LONGEST_WALK = 6
 
@@ -32,9 +34,10 @@ def with_row_numbers(df: DataFrame, key: str, tie_breakers: list[str], name: str
     Rows are numbered within hashed groups of keys, and each group starts where the
     one before it ends, so no task sorts or counts the whole table.
     """
-    group = F.pmod(F.xxhash64(key), F.lit(NUMBERING_GROUPS))
-    counts = df.groupBy(group.alias("_group")).agg(F.count("*").alias("n")).collect()  # NUMBERING_GROUPS rows at most
-    starts, total = [0] * NUMBERING_GROUPS, 0
+    groups = max(NUMBERING_GROUPS, df.count() // GROUP_ROWS)
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    counts = df.groupBy(group.alias("_group")).agg(F.count("*").alias("n")).collect()  # one row a group
+    starts, total = [0] * groups, 0
     for row in sorted(counts):
         starts[row["_group"]] = total
         total += row["n"]

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from basketcast.llm import sharding
 from basketcast.llm.sharding import permuted, shuffled_shards, usable_seed, with_row_numbers
 
 
@@ -35,3 +36,13 @@ def test_repeated_and_null_keys_get_numbers_of_their_own(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, None), (2, "")], "doc_id long, text string")
     numbered, total = with_row_numbers(df, "doc_id", ["text"])
     assert total == 5 and sorted(r["row_number"] for r in numbered.collect()) == list(range(5))
+
+
+def test_groups_of_numbered_rows_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "NUMBERING_GROUPS", 1)
+    monkeypatch.setattr(sharding, "GROUP_ROWS", 20)
+    numbered, total = with_row_numbers(spark.range(2000).withColumnRenamed("id", "doc_id"), "doc_id", [])
+    assert total == 2000 and sorted(r["row_number"] for r in numbered.collect()) == list(range(2000))
+    groups = numbered.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(100))).agg(F.max("row_number") - F.min("row_number") + 1, F.count("*"))
+    rows = groups.collect()
+    assert len(rows) == 100 and all(span == n for _, span, n in rows)
