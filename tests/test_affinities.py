@@ -102,6 +102,30 @@ def test_suggestions_stay_within_groups(spark, monkeypatch):
     assert {r["user_id"]: r["count"] for r in every} == {u: 50 - sum(v == u for v, _ in touched) for u in range(60)}
 
 
+def test_small_packs_find_the_same_suggestions(spark, monkeypatch):
+    """Users skip packs of items that can't reach their mark, which must not lose any suggestion."""
+    rng = random.Random(5)
+    touched = {(u, int(200 * rng.random() ** 3)) for u in range(80) for _ in range(15)} | {(0, i) for i in range(190)}
+    pairs = spark.createDataFrame([(u, i, 1 + (u + i) % 3) for u, i in touched], "user_id long, item_id long, n long").repartition(1).cache()
+    items = spark.createDataFrame([(i,) for i in range(200)], "item_id long")
+
+    def found():
+        return {(r["user_id"], r["rank"]): r["score"] for r in factors.suggest_untouched(pairs, items, 4).collect()}
+
+    whole = found()
+    monkeypatch.setattr(factors, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(factors, "GROUP_USERS", 9)
+    assert len(whole) > 300 and found() == pytest.approx(whole, abs=1e-5)
+
+
+def test_packs_hold_rows_of_similar_reach(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "array(float(id)) AS features", "0 AS mark", "1 AS wanted", "double(id * 37 % 100) AS reach")
+    packs = factors._packed(rows.coalesce(1), 10, str(tmp_path / "packs")).collect()
+    sizes = [len(p["ids"]) // 8 for p in packs]
+    assert sum(sizes) == 100 and max(sizes) == 10
+    assert all(min(i * 37 % 100 for i in memoryview(p["ids"]).cast("q")) > p["reach"] - 10 for p in packs)
+
+
 def test_suggestions_and_their_reach(spark, tmp_path):
     path = data_dir("sf0.01")
     found = jobs.implicit_factor_candidates(spark, path, output_path=str(tmp_path / "out"))
