@@ -43,33 +43,38 @@ def merged_candidates(
     `arrival`: see `with_targets`; features then hold what was known at each day's midnight.
     """
     days = normalise_days(days)
-    pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER, arrival=arrival)
+    partitions = data.partitions(len(days))
+    pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER, arrival=arrival, partitions=partitions)
     path = run_dir(data.spark, "candidate_pairs")
     candidate_rule(user_item_features(pairs, data.items)).write.parquet(path)
     cands = data.spark.read.parquet(path)
     groups = bounded_broadcast(cands.select(*USER_CATEGORY_KEYS).distinct())
     uc = user_category_features(
-        with_wanted_targets(data.category_daily(), groups, USER_CATEGORY_CLUSTER, arrival), data.categories
+        with_wanted_targets(data.category_daily(), groups, USER_CATEGORY_CLUSTER, arrival, partitions), data.categories
     )
-    aged = with_targets(data.daily, days, arrival=arrival)
-    item = item_features(aged, data.items)
+    item = item_features(pairs, data.items)
     user = None
     if with_user:
         users = cands.select(*USER_KEYS).distinct()
         # Beyond the bound all users are computed: joining by user would put a crawler's rows in one task.
         if bounded_count(users, BROADCAST_MAX_ROWS) <= BROADCAST_MAX_ROWS:
-            aged = with_wanted_targets(data.daily, F.broadcast(users), ["user_id"], arrival)
+            clustered = data.daily.repartition(partitions, *PAIR_CLUSTER)
+            aged = with_wanted_targets(clustered, F.broadcast(users), ["user_id"], arrival)
+        else:
+            aged = with_targets(data.daily, days, cluster_by=PAIR_CLUSTER, arrival=arrival, partitions=partitions)
         user = user_features(aged)
     # At most one item row per catalogue item and day.
     small_item = data.item_count * len(days) <= FEATURE_BROADCAST_MAX_ROWS
-    return merge_features(cands, uc, item, user, broadcast_item=small_item)
+    return merge_features(cands.repartition(partitions, *USER_CATEGORY_KEYS), uc, item, user, broadcast_item=small_item)
 
 
 def labelled_vectors(data: ShopData, days: Iterable[date] | date, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """Labelled candidates of the days with their model inputs as `features`."""
+    days = normalise_days(days)
     with_user = any(name.startswith("u_") for name in inputs)
     merged = merged_candidates(data, days, with_user=with_user)
-    return label_candidates(merged, data.bought_pairs()).select(
+    bought = data.bought_pairs().repartition(data.partitions(len(days)), *LABEL_COLUMNS)
+    return label_candidates(merged, bought).select(
         *USER_ITEM_KEYS, "label", feature_array(inputs).alias("features")
     )
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import EmptyClassError, balanced_bags
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
+from basketcast.operators.rollup import USER_CATEGORY_CLUSTER, with_targets, with_wanted_targets
 from basketcast.operators.timelines import build_timelines
+from basketcast.plans import common
 from basketcast.plans.preprocess import merge_late_rows, read_timelines, store_timeline_dates
 from basketcast.session import run_dir
 from basketcast.sources.snapshots import read_snapshot, write_snapshot
@@ -132,3 +134,19 @@ def test_rewriting_one_day_keeps_the_others(spark):
     write_snapshot(spark.createDataFrame([(b, 1, 99)], schema), path)
     got = sorted(tuple(r) for r in read_snapshot(spark, path, ["target_date", "user_id", "v"], [a, b]).collect())
     assert got == [(a, 1, 10), (b, 1, 99)]
+
+
+def test_partitions_follow_the_rows(spark, monkeypatch):
+    """A longer log makes more tasks, not larger ones, also for a single target day."""
+    monkeypatch.setattr(common, "TASK_ROWS", 50)
+    day = date(2026, 3, 1)
+    daily = spark.range(400).selectExpr(
+        "id AS user_id", "id % 9 AS item_id", "id % 3 AS category_id", "date'2026-02-20' AS event_date", "1 AS n", "1 AS b1", "0 AS b2", "0 AS b3", "0 AS b4"
+    )
+    data = common.ShopData(spark, "", daily, daily, daily, daily, daily)
+    assert data.partitions() == 9 and data.partitions(5) == 41
+    aged = with_targets(daily, day, cluster_by=USER_CATEGORY_CLUSTER, partitions=data.partitions())
+    assert aged.rdd.getNumPartitions() == 9 and aged.count() == 400
+    wanted = spark.range(100).selectExpr("id AS user_id", "id % 3 AS category_id", "date'2026-03-01' AS target_date")
+    some = with_wanted_targets(daily, F.broadcast(wanted), USER_CATEGORY_CLUSTER, partitions=41)
+    assert some.rdd.getNumPartitions() == 41 and some.count() == 100
