@@ -15,49 +15,69 @@ from basketcast.sources.actions import CART, PURCHASE
 def similar_item_pairs(events: DataFrame, percent: int = 50, min_common: int = 2) -> DataFrame:
     """All pairs of items whose sets of users have a cosine of at least `percent` and enough users in common.
 
-    Complete without comparing all pairs. Users are ordered by how many items they touch. If the least active
-    common user of a pair has activity f, all common users have f or more. So an item is listed under a user only if
-    enough of its users are at least as active, and two items meet only if both have enough of those.
-    A crawler that touches everything is hardly ever such a user. The candidates found that way are then counted exactly.
+    Complete without comparing all pairs. Users are ordered by how many items they touch. An item hides its most active
+    users, as many as are still too few for a pair, and two items meet only under users that neither hides. So a crawler
+    that touches everything hardly ever brings items together. The common users not met are all hidden by the item that
+    hides from the lower activity on. Pairs that could not be alike with all of those drop out, and for the others just
+    those users are looked up in the other item.
+
+    Each item also has 64 marks, of which every user sets one. A mark that only one item of a pair has stands for at
+    least one user that isn't common, which rules out most pairs as soon as they meet.
     """
     spark, path = events.sparkSession, run_dir(events.sparkSession, "item_users")
-    events.select("item_id", "user_id").distinct().write.parquet(path)
-    touched = spark.read.parquet(path)
-    sizes = touched.groupBy("item_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_common)
+    events.select("item_id", "user_id").distinct().write.parquet(f"{path}/touched")
+    touched = spark.read.parquet(f"{path}/touched")
+    sizes = touched.groupBy("item_id").agg(
+        F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, cast(pmod(xxhash64(user_id), 64) AS int)))").alias("marks")
+    ).where(F.col("size") >= min_common)
     activity = touched.groupBy("user_id").agg(F.count("*").alias("activity"))
     listed = touched.join(activity, "user_id").join(sizes, "item_id")
     # Counting by activity first keeps a popular item's users out of one window.
-    at_least = Window.partitionBy("item_id").orderBy(F.desc("activity"))
-    levels = listed.groupBy("item_id", "activity").agg(F.count("*").alias("n")).select(
-        "item_id", "activity", F.sum("n").over(at_least).alias("as_active")
+    item = Window.partitionBy("item_id")
+    levels = listed.groupBy("item_id", "activity", "size").agg(F.count("*").alias("n")).withColumn(
+        "as_active", F.sum("n").over(item.orderBy(F.desc("activity")))
     )
     fewest = F.greatest(F.lit(min_common), F.ceil(F.col("size") * (percent * percent / 10_000) - 1e-6))
-    index = listed.join(levels, ["item_id", "activity"]).where(F.col("as_active") >= fewest).select(
-        "user_id", "item_id", "size", "as_active"
+    too_few = F.col("as_active") < fewest
+    levels = levels.select(
+        "item_id", "activity", too_few.alias("is_hidden"),
+        F.coalesce(F.max(F.when(too_few, F.col("as_active"))).over(item), F.lit(0)).alias("hidden"),
+        F.min(F.when(too_few, F.col("activity"))).over(item).alias("hidden_from"),
     )
-
-    def other(df: DataFrame) -> DataFrame:
-        return df.select("user_id", *(F.col(c).alias(f"{c}_b") for c in df.columns if c != "user_id"))
+    listed.join(levels, ["item_id", "activity"]).drop("activity").write.parquet(f"{path}/listed")
+    listed = spark.read.parquet(f"{path}/listed")
+    index = listed.where(~F.col("is_hidden")).drop("is_hidden")
+    other = index.select("user_id", *(F.col(c).alias(f"{c}_b") for c in index.columns if c != "user_id"))
 
     def alike(common: Column, a: Column, b: Column) -> Column:
         whole = [c.cast("decimal(19,0)") for c in (common, a, b)]
-        return whole[0] * whole[0] * 10_000 >= whole[1] * whole[2] * (percent * percent)
-
-    most = F.least("as_active", "as_active_b").cast("double")
-    bound = most * most * 1.000001 >= F.col("size").cast("double") * F.col("size_b") * (percent * percent / 10_000)
-    met = index.join(other(index), "user_id").where((F.col("item_id") < F.col("item_id_b")) & bound)
-    smaller_first = F.col("size") <= F.col("size_b")
-    candidates = met.select(
-        F.when(smaller_first, F.col("item_id")).otherwise(F.col("item_id_b")).alias("item_id"),
-        F.when(smaller_first, F.col("item_id_b")).otherwise(F.col("item_id")).alias("other_id"),
-        F.least("size", "size_b").alias("size"), F.greatest("size", "size_b").alias("other_size"),
-    ).distinct()
-    users_of_other = touched.select(F.col("item_id").alias("other_id"), "user_id")
-    common = candidates.join(touched, "item_id").join(users_of_other, ["other_id", "user_id"]).groupBy(
-        "item_id", "other_id", "size", "other_size"
-    ).agg(F.count("*").alias("common_users"))
-    enough = (F.col("common_users") >= min_common) & alike(F.col("common_users"), F.col("size"), F.col("other_size"))
-    return common.where(enough).select(
+        return (common >= min_common) & (whole[0] * whole[0] * 10_000 >= whole[1] * whole[2] * (percent * percent))
+
+    def may_be_common(of: str, other: str) -> Column:
+        return F.col(f"size{of}") - F.bit_count(F.col(f"marks{of}").bitwiseAND(F.bitwise_not(f"marks{other}")))
+
+    most = F.least(may_be_common("", "_b"), may_be_common("_b", "")).cast("double")
+    near = most * most * 1.000001 >= F.col("size").cast("double") * F.col("size_b") * (percent * percent / 10_000)
+    met = index.join(other, "user_id").where((F.col("item_id") < F.col("item_id_b")) & (most >= min_common) & near)
+    never = F.lit(2**63 - 1)
+    first = F.coalesce("hidden_from", never) <= F.coalesce("hidden_from_b", never)
+
+    def of_pair(name: str) -> tuple[Column, Column]:
+        a, b = F.col(name), F.col(f"{name}_b")
+        return F.when(first, a).otherwise(b), F.when(first, b).otherwise(a)
+
+    (item_id, other_id), (size, other_size) = of_pair("item_id"), of_pair("size")
+    candidates = met.groupBy(
+        item_id.alias("item_id"), other_id.alias("other_id"), size.alias("size"), other_size.alias("other_size"),
+        of_pair("hidden")[0].alias("hidden"),
+    ).agg(F.count("*").alias("met")).where(alike(F.col("met") + F.col("hidden"), F.col("size"), F.col("other_size")))
+    hidden_users = listed.where("is_hidden").select("item_id", "user_id")
+    users_of_other = touched.select(F.col("item_id").alias("other_id"), "user_id", F.lit(1).alias("found"))
+    common = candidates.drop("hidden").join(hidden_users, "item_id", "left").join(
+        users_of_other, ["other_id", "user_id"], "left"
+    ).groupBy("item_id", "other_id", "size", "other_size", "met").agg(F.count("found").alias("found"))
+    common = common.withColumn("common_users", F.col("met") + F.col("found"))
+    return common.where(alike(F.col("common_users"), F.col("size"), F.col("other_size"))).select(
         F.least("item_id", "other_id").alias("item_a"), F.greatest("item_id", "other_id").alias("item_b"), "common_users",
         (F.col("common_users") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))).alias("similarity"),
     )

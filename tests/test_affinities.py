@@ -45,6 +45,19 @@ def test_similar_items_with_a_crawler(spark):
     assert want and {tuple(r)[:3] for r in found} == want and len(found) == len(want)
 
 
+def test_similar_items_share_only_their_most_active_users(spark):
+    """Pairs whose common users are nearly all busy ones; popular items have more users than marks."""
+    rng = random.Random(5)
+    users = {i: set(rng.sample(range(150), 60 + 10 * i)) for i in range(6)}
+    users |= {i: {rng.randrange(8) for _ in range(3)} | {1000 + i} for i in range(6, 60)}
+    users |= {90: {1, 2, 900}, 91: {1, 2, 901}, 92: {1, 903}}
+    common = {(a, b): len(users[a] & users[b]) for a, b in combinations(sorted(users), 2)}
+    want = {(a, b, n) for (a, b), n in common.items() if n >= 2 and 4 * n * n >= len(users[a]) * len(users[b])}
+    events = spark.createDataFrame([(u, i) for i, s in users.items() for u in s], "user_id long, item_id long")
+    found = affinities.similar_item_pairs(events).collect()
+    assert (90, 91, 2) in want and sorted(tuple(r)[:3] for r in found) == sorted(want)
+
+
 def plain_rules(baskets):
     n = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in combinations(sorted(b), k))
     rules = {}
