@@ -19,7 +19,7 @@ from basketcast.operators.timelines import TIMELINE_COLUMNS, build_timelines, da
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import load_events, parse_actions, quarantine_actions, read_actions
 from basketcast.sources.catalog import catalog_items, catalog_listings, read_catalog
-from basketcast.sources.lines import parse_lines, quarantine_lines, read_log_files, read_log_lines
+from basketcast.sources.lines import checked_lines, parse_lines, quarantine_lines, read_log_files, read_log_lines
 from basketcast.sources.snapshots import read_snapshot, write_snapshot
 from basketcast.sources.timeline_text import read_timeline_text, write_timeline_text
 
@@ -76,8 +76,12 @@ def timelines_from_files(spark: SparkSession, folder: str, output_path: str | No
     """Timelines of a folder of comma-separated log files; invalid lines go to a quarantine table beside them."""
     lines = read_log_files(spark, folder)
     path = output_path or run_dir(spark, "timelines_from_files")
-    quarantine_lines(lines).drop("line_no").write.mode("overwrite").parquet(f"{path}/quarantine")
-    build_timelines(parse_lines(lines)).write.mode("overwrite").parquet(f"{path}/timelines")
+    stored = run_dir(spark, "checked_lines")
+    checked_lines(lines).write.parquet(stored)
+    checked = spark.read.parquet(stored)
+    invalid = F.col("reason").isNotNull()
+    checked.where(invalid).select("file_name", "line", "reason").write.mode("overwrite").parquet(f"{path}/quarantine")
+    build_timelines(checked.where(~invalid)).write.mode("overwrite").parquet(f"{path}/timelines")
     return spark.read.parquet(f"{path}/timelines").select(*TIMELINE_COLUMNS)
 
 

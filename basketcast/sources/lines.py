@@ -88,6 +88,16 @@ def _checked(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line once: valid ones as typed events, invalid ones with their text and `reason`.
+
+    For jobs that store it and then read both kinds, so that no line is parsed twice.
+    """
+    invalid = F.col("reason").isNotNull()
+    fields = [F.to_date("ts").alias(c) if c == "event_date" else F.col(c) for c in LINE_EVENT_COLUMNS]
+    return _checked(lines).select(*fields, F.when(invalid, F.col("line")).alias("line"), "reason")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed events keyed by (file_name, line_no).
 
@@ -99,7 +109,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Invalid lines with their original text and the first failing check."""
-    return _checked(lines).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
+    """Invalid lines with their original text and the first failing check.
+
+    The generator drops valid lines, for the same reason as in `parse_lines`.
+    """
+    fields = F.struct("file_name", "line_no", "line", "reason")
+    return _checked(lines).select(F.inline(F.when(F.col("reason").isNotNull(), F.array(fields))))

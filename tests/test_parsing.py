@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.ratios import capped_ratio, rounded_ratio
 from basketcast.sources.actions import RAW_ACTIONS_SCHEMA, parse_actions, quarantine_actions
-from basketcast.sources.lines import parse_lines, quarantine_lines
+from basketcast.sources.lines import RAW_LINES_SCHEMA, checked_lines, parse_lines, quarantine_lines
 
 LANDED = datetime(2026, 3, 5, 10, 30)
 
@@ -91,3 +91,22 @@ def test_rounded_ratio_ties(spark):
     df = spark.createDataFrame([(57, 800), (3, 160), (1, 3), (2, 3), (5, 0), (7, 2)], "n long, d long")
     got = [tuple(r) for r in df.select(rounded_ratio(F.col("n"), F.col("d")), capped_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [(0.0713, 0.0713), (0.0188, 0.0188), (0.3333, 0.3333), (0.6667, 0.6667), (0.0, 0.0), (3.5, 1.0)]
+
+
+def test_each_line_is_checked_once(spark):
+    lines = spark.createDataFrame([], RAW_LINES_SCHEMA)
+    # User, item, code, category and hour have one pattern each.
+    for job in (parse_lines, quarantine_lines, checked_lines):
+        plan = job(lines)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") == 5, job.__name__
+
+
+def test_checked_lines_are_the_valid_and_the_invalid_ones(spark):
+    """The lines are made up for the test."""
+    texts = ["1,2,3,,4,2026-03-02 08", " 1,2,3,g,4,2026-03-02 08,more\r", "1,2,3,,4,2026-03-32 08", "1,2", "", "x,2,3,,4,2026-03-02 08"]
+    lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(texts)], RAW_LINES_SCHEMA)
+    checked = checked_lines(lines)
+    valid, invalid = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+    assert sorted(valid.drop("line", "reason").collect()) == sorted(parse_lines(lines).collect()) and valid.count() == 2
+    found = invalid.select("file_name", "line_no", "line", "reason").collect()
+    assert sorted(found) == sorted(quarantine_lines(lines).collect()) and len(found) == 4
