@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import EmptyClassError, balanced_bags
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
+from basketcast.operators import rollup
 from basketcast.operators.rollup import USER_CATEGORY_CLUSTER, with_targets, with_wanted_targets
 from basketcast.operators.timelines import build_timelines
 from basketcast.plans import common
@@ -150,3 +151,14 @@ def test_partitions_follow_the_rows(spark, monkeypatch):
     wanted = spark.range(100).selectExpr("id AS user_id", "id % 3 AS category_id", "date'2026-03-01' AS target_date")
     some = with_wanted_targets(daily, F.broadcast(wanted), USER_CATEGORY_CLUSTER, partitions=41)
     assert some.rdd.getNumPartitions() == 41 and some.count() == 100
+
+
+def test_a_longer_log_is_rolled_up_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "TASK_ROWS", 10)
+    events = spark.range(400).selectExpr(
+        "id % 90 AS user_id", "id % 7 AS item_id", "id % 2 AS category_id", "3 AS behavior",
+        "date_add(DATE'2026-03-02', CAST(id % 3 AS INT)) AS event_date",
+    )
+    found = rollup.bounded_rollup(events)
+    assert found.rdd.getNumPartitions() == 41
+    assert sorted(found.collect()) == sorted(rollup.daily_rollup(events).collect())
