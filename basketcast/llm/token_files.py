@@ -54,8 +54,9 @@ CHUNK_BYTES = 4 << 20
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 8 << 10
 DICTIONARY_BYTES = 64 << 10
-# Words whose ids a Python worker remembers, about 100 MB.
+# Words whose ids a Python worker remembers, about 40 bytes each, and new words that it tokenizes at a time.
 REMEMBERED_WORDS = 500_000
+WORDS_A_CALL = 10_000
 
 WORD_MARK = "\x01"
 
@@ -71,7 +72,8 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str, words_apart: bool):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words_apart = words_apart
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array([], pa.large_string())
+        self.known_ids, self.known_lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
         mark = self._ids([WORD_MARK])[0]
         self.mark = int(mark[0]) if len(mark) == 1 else None
 
@@ -90,9 +92,7 @@ class TextEncoder:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         text_ends = words.offsets.to_numpy()[1:]
         coded = words.flatten().dictionary_encode()
-        ids_of = self._look_up(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
-        flat, starts = np.frombuffer(b"".join(ids_of), "<u4"), np.cumsum(lengths) - lengths
+        flat, starts, lengths = self._look_up(coded.dictionary)
         at = coded.indices.to_numpy()
         taken = lengths[at]
         word_ends = np.cumsum(taken)
@@ -100,22 +100,30 @@ class TextEncoder:
         source = np.repeat(starts[at] - (word_ends - taken), taken) + np.arange(word_ends[-1] if len(at) else 0)
         return flat[source], np.concatenate([[0], word_ends])[text_ends]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        found = dict(zip(new, self._encode_words(new)))
-        if len(self.known) + len(found) <= REMEMBERED_WORDS:
-            self.known |= found
-            return [self.known[w] for w in words]
-        return [found[w] if w in found else self.known[w] for w in words]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, from one call over all of them with marks between (a call a word costs twice as much)."""
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, lengths): where the ids of each word are among those of all known and new words."""
+        at = pc.index_in(words, value_set=self.known)
+        new = words.filter(at.is_null())
+        parts = [self._encode_words(new[i : i + WORDS_A_CALL].to_pylist()) for i in range(0, len(new), WORDS_A_CALL)]
+        ids = np.concatenate([self.known_ids, *(part for part, _ in parts)])
+        lengths = np.concatenate([self.known_lengths, *(part for _, part in parts)])
+        place = at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        ends = np.cumsum(lengths)
+        kept = min(len(lengths), REMEMBERED_WORDS)
+        if kept > len(self.known):
+            self.known = pa.concat_arrays([self.known, new[: kept - len(self.known)]])
+            self.known_ids, self.known_lengths = ids[: ends[kept - 1]].copy(), lengths[:kept].copy()
+        return ids, (ends - lengths)[place], lengths[place]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, lengths) of words, from one call over all of them with marks between (a call a word costs twice as much)."""
         if self.mark is None or any(WORD_MARK in w for w in words):
-            return [i.tobytes() for i in self._ids(words)]
+            ids = self._ids(words)
+            return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
         ids = self._ids([f" {WORD_MARK} ".join([*words, ""])])[0]
-        ends = np.flatnonzero(ids == self.mark)
-        data = ids.tobytes()
-        return [data[a * 4 : b * 4] for a, b in zip([0, *(ends[:-1] + 1)], ends)] if words else []
+        marked = ids == self.mark
+        return ids[~marked], np.diff(np.flatnonzero(marked), prepend=-1) - 1
 
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}

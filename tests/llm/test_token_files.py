@@ -65,6 +65,15 @@ def test_words_are_still_right_when_memory_is_full(monkeypatch, texts):
     assert [p.tolist() for p in np.split(ids, ends)[:-1]] == want
 
 
+def test_remembered_words_take_little_memory():
+    words = [f"w{i:06d}" for i in range(50_000)]
+    encoder = TextEncoder(tokenizer_json("word_bpe_49k.json"), words_apart=True)
+    first, _ = encoder.encode([" ".join(words)])
+    again, _ = encoder.encode([" ".join(words)])
+    assert first.tolist() == again.tolist() and len(encoder.known) == len(words)
+    assert encoder.known.nbytes + encoder.known_ids.nbytes + encoder.known_lengths.nbytes < 60 * len(words)
+
+
 def test_registered_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tokenizer, start = tokenizer_json("word_bpe_49k.json"), 0
