@@ -26,9 +26,13 @@ def with_probability(fitted_on: DataFrame, scored: DataFrame) -> DataFrame:
     """`scored` with the share of label 1 that rows of such a score have in `fitted_on`, never rising with the score.
 
     Boosted scores are only a ranking; the antitonic regression gives them the level of real purchases.
+    Rows of one score count as a single weighted point, since the regression holds all points of a range of scores in one task.
     """
-    calibration = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="probability", isotonic=False)
-    model = calibration.fit(fitted_on.select("score", F.col("label").cast("double").alias("label")))
+    points = fitted_on.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    calibration = IsotonicRegression(
+        featuresCol="score", labelCol="label", weightCol="weight", predictionCol="probability", isotonic=False
+    )
+    model = calibration.fit(points)
     return model.transform(scored)
 
 

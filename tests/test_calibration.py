@@ -6,6 +6,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
 from basketcast.plans.calibration import calibrated_purchase_probability, reliability, with_probability
@@ -29,6 +30,15 @@ def test_probability_follows_the_share_bought(spark):
     assert all(r["mean_probability"] == pytest.approx(r["share_bought"], abs=0.1) for r in ranges if r["rows"] > 200)
 
 
+def test_regression_holds_each_score_once(spark, monkeypatch):
+    held, fit = [], IsotonicRegression.fit
+    monkeypatch.setattr(IsotonicRegression, "fit", lambda self, points: held.append(points.count()) or fit(self, points))
+    table = spark.range(1000).selectExpr("id % 4 / 2 AS score", "int(id % 4 < id % 5) AS label")
+    found = {r["score"]: r["probability"] for r in with_probability(table, table).distinct().collect()}
+    assert held == [4]
+    assert found == pytest.approx({0.0: 0.8, 0.5: 0.6, 1.0: 0.4, 1.5: 0.2})
+
+
 def test_whole_job(spark, tmp_path):
     path = data_dir("sf0.01")
     found = calibrated_purchase_probability(spark, path, output_path=str(tmp_path / "out"))
