@@ -232,22 +232,25 @@ def train_l1_selected_classifier(
     train = rows.where(F.col("target_date").isin(list(train_days)))
     positives, negatives = class_counts(train)
     total = positives + negatives
-    train = spread(train, total).withColumn("_fv", array_to_vector("features")).withColumn(
-        "label", F.col("label").cast("double")
-    )
-    kept = features_kept_by_l1(train, reg)
-    slicer = VectorSlicer(inputCol="_fv", outputCol="_sel", indices=kept)
-    weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * max(positives, 1)))).otherwise(
-        F.lit(total / (2.0 * max(total - positives, 1)))
-    )
-    train_sel = slicer.transform(train).withColumn("_w", weight)
-    if classifier == "forest":
-        model = RandomForestClassifier(
-            featuresCol="_sel", labelCol="label", weightCol="_w", numTrees=100, maxDepth=3,
-            featureSubsetStrategy=str(min(30, len(kept))), seed=1,
-        ).fit(train_sel)
-    else:
-        model = GBTClassifier(featuresCol="_sel", labelCol="label", maxIter=50, maxDepth=3, stepSize=0.1, seed=SEED).fit(train_sel)
+    # Selection and fitting read these rows several times, and would deal them out anew each time.
+    dealt = spread(train.select("features", "label"), total).persist()
+    try:
+        train = dealt.withColumn("_fv", array_to_vector("features")).withColumn("label", F.col("label").cast("double"))
+        kept = features_kept_by_l1(train, reg)
+        slicer = VectorSlicer(inputCol="_fv", outputCol="_sel", indices=kept)
+        weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * max(positives, 1)))).otherwise(
+            F.lit(total / (2.0 * max(total - positives, 1)))
+        )
+        train_sel = slicer.transform(train).withColumn("_w", weight)
+        if classifier == "forest":
+            model = RandomForestClassifier(
+                featuresCol="_sel", labelCol="label", weightCol="_w", numTrees=100, maxDepth=3,
+                featureSubsetStrategy=str(min(30, len(kept))), seed=1,
+            ).fit(train_sel)
+        else:
+            model = GBTClassifier(featuresCol="_sel", labelCol="label", maxIter=50, maxDepth=3, stepSize=0.1, seed=SEED).fit(train_sel)
+    finally:
+        dealt.unpersist()
     target = slicer.transform(
         rows.where(F.col("target_date") == F.lit(day)).withColumn("_fv", array_to_vector("features"))
     )

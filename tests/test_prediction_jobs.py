@@ -112,3 +112,20 @@ def test_selected_features_rank_buyers_first(spark, shop):
     scores = prediction.train_l1_selected_classifier(spark, shop)
     buyers = scores.join(bought, ["target_date", "user_id", "item_id"], "left_semi")
     assert buyers.agg(F.avg("score")).first()[0] < scores.agg(F.avg("score")).first()[0]
+
+
+def test_selection_and_fitting_share_rows_dealt_out_once(spark, shop, monkeypatch):
+    spread, passed, sizes = prediction.spread, spark.sparkContext.accumulator(0), []
+
+    def counted(df, rows):
+        def passing(batches):
+            for batch in batches:
+                passed.add(len(batch))
+                yield batch
+
+        sizes.append(rows)
+        return spread(df.mapInPandas(passing, df.schema), rows)
+
+    monkeypatch.setattr(prediction, "spread", counted)
+    prediction.train_l1_selected_classifier(spark, shop)
+    assert [passed.value] == sizes
