@@ -47,8 +47,10 @@ FOOTER = ">32sqqq"  # dictionary hash, documents, ids, file number
 
 # Text bytes that go into one file on average.
 FILE_TEXT_BYTES = 32 << 20
-# Characters tokenized at a time (the tokenizer needs about 100 bytes for each), and id bytes returned at a time.
+# Characters turned into ids at a time, as whole texts (the tokenizer needs about 100 bytes for each) or by word (about
+# 15 bytes), where every chunk costs one pass over all remembered words. Then id bytes returned at a time.
 CHUNK_CHARACTERS = 2 << 20
+WORD_CHUNK_CHARACTERS = 4 << 20
 CHUNK_BYTES = 4 << 20
 # The dictionary is trained on the first ids of this many documents.
 SAMPLE_DOCUMENTS = 1000
@@ -73,7 +75,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words_apart = words_apart
         self.known = pa.array([], pa.large_string())
-        self.known_ids, self.known_lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self.known_ids, self.known_lengths = np.zeros(0, "<u4"), np.zeros(0, np.int32)
         mark = self._ids([WORD_MARK])[0]
         self.mark = int(mark[0]) if len(mark) == 1 else None
 
@@ -81,23 +83,25 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4") for e in encoded]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): the ids of all texts in a row, and where each text's ids end."""
+        texts = pa.array(texts, pa.large_string())
         if self.words_apart:
             return self._encode_by_word(texts)
-        ids = self._ids(texts)
+        ids = self._ids(texts.to_pylist())
         return np.concatenate([*ids, np.zeros(0, "<u4")]), np.cumsum([len(i) for i in ids])
 
-    def _encode_by_word(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
         text_ends = words.offsets.to_numpy()[1:]
         coded = words.flatten().dictionary_encode()
         flat, starts, lengths = self._look_up(coded.dictionary)
         at = coded.indices.to_numpy()
         taken = lengths[at]
-        word_ends = np.cumsum(taken)
+        word_ends = np.cumsum(taken, dtype=np.int32)
         # Position of each id in flat: its word's start there plus its place in the word.
-        source = np.repeat(starts[at] - (word_ends - taken), taken) + np.arange(word_ends[-1] if len(at) else 0)
+        source = np.repeat(starts[at] - (word_ends - taken), taken)
+        source += np.arange(len(source), dtype=np.int32)
         return flat[source], np.concatenate([[0], word_ends])[text_ends]
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,9 +111,9 @@ class TextEncoder:
         parts = [self._encode_words(new[i : i + WORDS_A_CALL].to_pylist()) for i in range(0, len(new), WORDS_A_CALL)]
         ids = np.concatenate([self.known_ids, *(part for part, _ in parts)])
         lengths = np.concatenate([self.known_lengths, *(part for _, part in parts)])
-        place = at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
         place[place < 0] = len(self.known) + np.arange(len(new))
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int32)
         kept = min(len(lengths), REMEMBERED_WORDS)
         if kept > len(self.known):
             self.known = pa.concat_arrays([self.known, new[: kept - len(self.known)]])
@@ -120,10 +124,10 @@ class TextEncoder:
         """(ids, lengths) of words, from one call over all of them with marks between (a call a word costs twice as much)."""
         if self.mark is None or any(WORD_MARK in w for w in words):
             ids = self._ids(words)
-            return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
+            return np.concatenate(ids), np.array([len(i) for i in ids], np.int32)
         ids = self._ids([f" {WORD_MARK} ".join([*words, ""])])[0]
         marked = ids == self.mark
-        return ids[~marked], np.diff(np.flatnonzero(marked), prepend=-1) - 1
+        return ids[~marked], (np.diff(np.flatnonzero(marked), prepend=-1) - 1).astype(np.int32)
 
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}
@@ -137,16 +141,18 @@ def _encoder(tokenizer_json: str, words_apart: bool) -> TextEncoder:
     return _encoders[key]
 
 
-def _serialized(pdf: pd.DataFrame, encoder: TextEncoder, end_id: int) -> Iterator[tuple[int | None, bytes]]:
+def _serialized(docs: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Iterator[tuple[int | None, bytes]]:
     """(id, serialized ids) of each document, tokenizing a bounded part of the texts at a time."""
     end = struct.pack("<I", end_id)
-    sizes = pdf["text"].str.len().to_numpy()
-    chunk = (np.cumsum(sizes) // CHUNK_CHARACTERS).astype(np.int64)
-    for _, part in pdf.groupby(chunk, sort=True):
-        ids, ends = encoder.encode(part["text"].tolist())
+    sizes = pc.utf8_length(docs["text"]).to_numpy().astype(np.int64)
+    chunk = np.cumsum(sizes) // (WORD_CHUNK_CHARACTERS if encoder.words_apart else CHUNK_CHARACTERS)
+    starts = np.flatnonzero(np.diff(chunk, prepend=-1))
+    for first, last in zip(starts, [*starts[1:], len(docs)]):
+        part = docs.slice(first, last - first)
+        ids, ends = encoder.encode(part["text"])
         begin = 0
-        for key, has_id, stop in zip(part["doc_id"], part["has_id"], ends):
-            yield (int(key) if has_id else None), ids[begin:stop].tobytes() + end
+        for key, has_id, stop in zip(part["doc_id"].to_pylist(), part["has_id"].to_pylist(), ends):
+            yield (key if has_id else None), ids[begin:stop].tobytes() + end
             begin = stop
         pa.default_memory_pool().release_unused()
 
@@ -170,14 +176,15 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, words_ap
     small to train on gives one made of the samples themselves.
     """
 
-    def first_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json, words_apart)
-        for pdf in batches:
-            yield pd.DataFrame({"ids": [ids[:SAMPLE_BYTES] for _, ids in _serialized(pdf, encoder, end_id)]})
+        for batch in batches:
+            ids = [ids[:SAMPLE_BYTES] for _, ids in _serialized(batch, encoder, end_id)]
+            yield pa.record_batch({"ids": pa.array(ids, pa.binary())})
 
     rank = F.xxhash64("doc_id")
     chosen = docs.select("doc_id").where("doc_id is not null").orderBy(rank, "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = _documents(docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")).mapInPandas(first_ids, "ids binary")
+    sample = _documents(docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")).mapInArrow(first_ids, "ids binary")
     samples = sorted(bytes(r["ids"]) for r in sample.limit(SAMPLE_DOCUMENTS).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -196,30 +203,30 @@ def write_tokens(
         f"{path}/dictionary"
     )
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json, words_apart)
         compressor = zstandard.ZstdCompressor(dict_data=_compression_dictionary(dictionary))
         keys, has_id, counts, lengths, number = [], [], [], [], 0
-        for pdf in batches:
-            number = int(pdf["file"].iloc[0]) if len(pdf) else number
+        for batch in batches:
+            number = batch["file"][0].as_py() if len(batch) else number
             out = []
-            for key, ids in _serialized(pdf, encoder, end_id):
+            for key, ids in _serialized(batch, encoder, end_id):
                 out.append(compressor.compress(ids))
                 keys.append(key or 0)
                 has_id.append(key is not None)
                 counts.append(len(ids) // 4)
                 lengths.append(len(out[-1]))
-            yield pd.DataFrame({"frame": out})
+            yield pa.record_batch({"frame": pa.array(out, pa.binary())})
         if keys:
             columns = [np.array(has_id, "u1"), *(np.array(c, "<i8") for c in (keys, counts, lengths))]
             index = b"".join(c.tobytes() for c in columns) + struct.pack(FOOTER, digest, len(keys), sum(counts), number)
-            yield pd.DataFrame({"frame": [INDEX_MAGIC + struct.pack("<I", len(index)) + index]})
+            yield pa.record_batch({"frame": [INDEX_MAGIC + struct.pack("<I", len(index)) + index]})
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # The hash deals rows without an id to several files.
     order = ["has_id", "doc_id", F.xxhash64("text")]
     ordered = _documents(docs).repartitionByRange(1 + size // file_text_bytes, *order).sortWithinPartitions(*order)
-    written = ordered.withColumn("file", F.spark_partition_id()).mapInPandas(frames, "frame binary")
+    written = ordered.withColumn("file", F.spark_partition_id()).mapInArrow(frames, "frame binary")
     written.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", GAP.decode()).text(f"{path}/tokens")
 
 

@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from basketcast.llm.queries import tokenized_documents
-from basketcast.llm.token_files import TextEncoder, read_tokens, write_tokens
+from basketcast.llm.token_files import WORD_CHUNK_CHARACTERS, TextEncoder, _serialized, read_tokens, write_tokens
 
 
 def tokenizer_json(name: str) -> str:
@@ -74,6 +75,19 @@ def test_remembered_words_take_little_memory():
     assert encoder.known.nbytes + encoder.known_ids.nbytes + encoder.known_lengths.nbytes < 60 * len(words)
 
 
+def test_few_passes_over_remembered_words():
+    encoder, sizes = TextEncoder(tokenizer_json("word_bpe_49k.json"), words_apart=True), []
+    encode = encoder.encode
+    encoder.encode = lambda texts: sizes.append(len(texts)) or encode(texts)
+    text = "some words again " * 40_000
+    n = 2 * WORD_CHUNK_CHARACTERS // len(text)
+    docs = pa.record_batch({"doc_id": list(range(n)), "has_id": [True] * n, "text": [text] * n})
+    got = list(_serialized(docs, encoder, 7))
+    ids = np.array(plain_ids(tokenizer_json("word_bpe_49k.json"), text, 7), "<u4").tobytes()
+    assert got == [(key, ids) for key in range(n)]
+    assert len(sizes) == 2 and sum(sizes) == n
+
+
 def test_registered_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tokenizer, start = tokenizer_json("word_bpe_49k.json"), 0
