@@ -9,7 +9,10 @@ out there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.operators.registry import (
@@ -20,6 +23,7 @@ from basketcast.operators.registry import (
     USER_ITEM_KEYS,
     USER_KEYS,
 )
+from basketcast.operators.rollup import TIMELINE_KEYS, with_targets
 
 
 def candidate_rule(user_item: DataFrame) -> DataFrame:
@@ -27,6 +31,24 @@ def candidate_rule(user_item: DataFrame) -> DataFrame:
     return user_item.where((F.col("ui_events_7d") > 0) & (F.col("ui_max_daily_events") >= 2))
 
 
+def with_candidate_targets(daily: DataFrame, days: Sequence[date], partitions: int) -> DataFrame:
+    """Like `with_targets`, without the days on which a pair can't pass the candidate rule.
+
+    Most pairs never have two events on a day or are long forgotten, so their daily rows
+    drop out before they are repeated, sorted and summed per target day. Some days that
+    fail the rule stay, so it must still be applied.
+    """
+    pair = Window.partitionBy(*TIMELINE_KEYS)
+    marked = daily.repartition(partitions, *TIMELINE_KEYS).select(
+        "*",
+        F.min(F.when(F.col("n") >= 2, F.col("event_date"))).over(pair).alias("_busy"),
+        F.max("event_date").over(pair).alias("_last"),
+    )
+    marked = marked.where((F.col("_busy") < F.lit(max(days))) & (F.date_add("_last", 7) >= F.lit(min(days))))
+    possible = (F.col("target_date") > F.col("_busy")) & (F.col("target_date") <= F.date_add("_last", 7))
+    return with_targets(marked, days).where(possible).drop("_busy", "_last")
+
+
 def merge_features(
     candidates: DataFrame,
     user_category: DataFrame,

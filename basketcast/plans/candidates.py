@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.ratios import rounded_ratio
-from basketcast.operators.candidates import candidate_rule, feature_array, merge_features
+from basketcast.operators.candidates import candidate_rule, feature_array, merge_features, with_candidate_targets
 from basketcast.operators.features import item_features, user_category_features, user_features, user_item_features
 from basketcast.operators.joins import BROADCAST_MAX_ROWS, FEATURE_BROADCAST_MAX_ROWS, bounded_broadcast, bounded_count
 from basketcast.operators.labels import LABEL_COLUMNS, label_candidates
 from basketcast.operators.registry import MERGED_FEATURES, MODEL_INPUTS, USER_CATEGORY_KEYS, USER_ITEM_KEYS, USER_KEYS
-from basketcast.operators.rollup import PAIR_CLUSTER, USER_CATEGORY_CLUSTER, normalise_days, with_targets, with_wanted_targets
+from basketcast.operators.rollup import (
+    PAIR_CLUSTER,
+    USER_CATEGORY_CLUSTER,
+    normalise_days,
+    summed_by_day,
+    with_targets,
+    with_wanted_targets,
+)
 from basketcast.plans.common import NEXT_DAY, PREDICT_DAY, TRAIN_DAYS, ShopData
 from basketcast.session import run_dir, table_path
 from basketcast.sources.actions import parse_actions, read_actions
@@ -46,12 +53,17 @@ def merged_candidates(
     partitions = data.partitions(len(days))
     pairs = with_targets(data.item_daily(), days, cluster_by=PAIR_CLUSTER, arrival=arrival, partitions=partitions)
     path = run_dir(data.spark, "candidate_pairs")
-    candidate_rule(user_item_features(pairs, data.items)).write.parquet(path)
+    # With arrival days, what a pair did on a day depends on the target day, so no pair is ruled out early.
+    possible = pairs if arrival else with_candidate_targets(data.item_daily(), days, partitions)
+    candidate_rule(user_item_features(possible, data.items)).write.parquet(path)
     cands = data.spark.read.parquet(path)
     groups = bounded_broadcast(cands.select(*USER_CATEGORY_KEYS).distinct())
-    uc = user_category_features(
-        with_wanted_targets(data.category_daily(), groups, USER_CATEGORY_CLUSTER, arrival, partitions), data.categories
-    )
+    if arrival:
+        of_category = with_wanted_targets(data.category_daily(), groups, USER_CATEGORY_CLUSTER, arrival, partitions)
+    else:
+        clustered = data.category_daily().repartition(partitions, *USER_CATEGORY_CLUSTER)
+        of_category = with_wanted_targets(summed_by_day(clustered, USER_CATEGORY_CLUSTER), groups, USER_CATEGORY_CLUSTER)
+    uc = user_category_features(of_category, data.categories, summed=not arrival)
     item = item_features(pairs, data.items)
     user = None
     if with_user:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast.ml.ensemble import EmptyClassError, balanced_bags
+from basketcast.operators.candidates import candidate_rule, with_candidate_targets
+from basketcast.operators.features import user_category_features, user_item_features
 from basketcast.operators.ranking import best_pair_scores, evaluate_top_k, top_k
 from basketcast.operators import rollup
-from basketcast.operators.rollup import USER_CATEGORY_CLUSTER, with_targets, with_wanted_targets
+from basketcast.operators.rollup import USER_CATEGORY_CLUSTER, summed_by_day, with_targets, with_wanted_targets
 from basketcast.operators.timelines import build_timelines
 from basketcast.plans import common
 from basketcast.plans.preprocess import merge_late_rows, read_timelines, store_timeline_dates
@@ -162,3 +164,38 @@ def test_a_longer_log_is_rolled_up_in_more_tasks(spark, monkeypatch):
     found = rollup.bounded_rollup(events)
     assert found.rdd.getNumPartitions() == 41
     assert sorted(found.collect()) == sorted(rollup.daily_rollup(events).collect())
+
+
+def _daily(spark):
+    """Pairs with up to three active days, of one to three events each."""
+    rows = []
+    for pair in range(300):
+        for k in range(1 + pair % 3):
+            n = 1 + (pair // 3 + k) % 3 // (1 + pair % 2)
+            day = date(2026, 3, 1) + timedelta(days=(pair * 7 + k * 5) % 20)
+            rows.append((pair % 40, pair, pair % 4, day, n, n - n // 2, 0, n // 2, pair % 5 // 4))
+    return spark.createDataFrame(
+        rows, "user_id long, item_id long, category_id long, event_date date, n long, b1 long, b2 long, b3 long, b4 long"
+    )
+
+
+@pytest.mark.parametrize("days", [[date(2026, 3, 21)], [date(2026, 3, d) for d in (5, 9, 10, 16)]])
+def test_pairs_ruled_out_early_are_no_candidates(spark, days):
+    daily = _daily(spark)
+    items = daily.select("item_id").distinct()
+    aged, possible = with_targets(daily, days), with_candidate_targets(daily, days, 3)
+    want = candidate_rule(user_item_features(aged, items))
+    got = candidate_rule(user_item_features(possible, items))
+    assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 0
+    assert possible.count() < aged.count()
+    never_busy = daily.groupBy("item_id").agg(F.max("n").alias("most")).where("most < 2")
+    assert never_busy.count() > 0 and possible.join(never_busy, "item_id").count() == 0
+
+
+def test_category_features_from_days_summed_first(spark):
+    daily, days = _daily(spark), [date(2026, 3, 9), date(2026, 3, 16)]
+    categories = daily.select("category_id").where("category_id < 3").distinct()
+    want = user_category_features(with_targets(daily, days), categories)
+    summed = with_targets(summed_by_day(daily, USER_CATEGORY_CLUSTER), days)
+    assert summed.count() < with_targets(daily, days).count()
+    assert sorted(user_category_features(summed, categories, summed=True).collect()) == sorted(want.collect())
